@@ -5,9 +5,12 @@ Ticks are epoch microseconds until the final projection.  DuckDB's ``\\s``
 omits the vertical tab, so the delimiter class names it as ``\\x0B``.
 """
 
-# Tokens of every non-null line, split as the detector splits.
-TOKENS_CTE = r"""
-WITH lines AS (SELECT ts, line FROM feed_lines WHERE line IS NOT NULL),
+# The detector's input: every non-null line of the feed.
+FEED_LINES_CTE = "lines AS (SELECT ts, line FROM feed_lines WHERE line IS NOT NULL)"
+
+# Detector stages over a ``lines`` (ts, line) relation: tokens, window counts,
+# running totals, the last tick and the per-tick state.
+DETECTOR_CTES = r"""
 tok AS (
   SELECT ts, unnest(CASE WHEN line = '' THEN ['']
                          WHEN regexp_full_match(line, '[\s\x0B+]+') THEN []::VARCHAR[]
@@ -25,6 +28,14 @@ snap AS (
   FROM (SELECT *, lead(tick_us) OVER (PARTITION BY token ORDER BY tick_us) AS nxt FROM run))
 """
 
+TOKENS_CTE = "WITH " + FEED_LINES_CTE + "," + DETECTOR_CTES
+
+# Final step of the detector: first alert tick and final total per alerting token.
+FIRST_ALERTS_SELECT = """
+SELECT token, make_timestamp(min(tick_us)) AS first_alert_tick, max(running) AS running
+FROM run WHERE running > 10 GROUP BY token
+"""
+
 LINE_SOURCE_SQL = "SELECT ts, line FROM feed_lines WHERE line IS NOT NULL"
 
 TOKENIZE_SQL = r"""
@@ -54,15 +65,9 @@ RUNNING_TOTALS_SQL = TOKENS_CTE + "SELECT make_timestamp(tick_us) AS tick, token
 
 THRESHOLD_FILTER_SQL = TOKENS_CTE + "SELECT make_timestamp(tick_us) AS tick, token, running FROM run WHERE running > 10"
 
-ANOMALY_DETECTOR_SQL = TOKENS_CTE + """
-SELECT token, make_timestamp(min(tick_us)) AS first_alert_tick, max(running) AS running
-FROM run WHERE running > 10 GROUP BY token
-"""
+ANOMALY_DETECTOR_SQL = TOKENS_CTE + FIRST_ALERTS_SELECT
 
-ANOMALY_DETECTOR_TUMBLING_SQL = TOKENS_CTE.replace("(VALUES (1), (2))", "(VALUES (1))") + """
-SELECT token, make_timestamp(min(tick_us)) AS first_alert_tick, max(running) AS running
-FROM run WHERE running > 10 GROUP BY token
-"""
+ANOMALY_DETECTOR_TUMBLING_SQL = TOKENS_CTE.replace("(VALUES (1), (2))", "(VALUES (1))") + FIRST_ALERTS_SELECT
 
 STATE_SNAPSHOTS_SQL = TOKENS_CTE + "SELECT make_timestamp(tick_us) AS tick, token, running FROM snap"
 
