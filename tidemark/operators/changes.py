@@ -121,3 +121,8 @@ def tombstone_scopes(changes: DataFrame) -> DataFrame:
         .groupBy("op", "row_key", "family", "qualifier")
         .agg(F.max("seq").alias("max_seq"), F.count(F.lit(1)).alias("deletes"))
     )
+
+
+def encode_each(changes: DataFrame) -> DataFrame:
+    """(seq, op, line) for every valid input row, without merging rows that repeat a seq."""
+    return changes.where(invalid_reason().isNull()).select("seq", "op", change_line().alias("line"))

@@ -8,7 +8,7 @@ cut_point AS (SELECT min(seq) AS a
 """
 
 
-def _applied(name: str, feed: str) -> str:
+def applied_ctes(name: str, feed: str) -> str:
     """CTEs ``<name>_w`` (writes), ``<name>_t`` (tombstones) and ``<name>`` (live cells) over relation ``feed``."""
     return f"""
 {name}_w AS (SELECT row_key, c.family AS family, c.qualifier AS qualifier, c.value AS value, c.ts_ms AS ts_ms, seq, pos
@@ -30,7 +30,7 @@ def _applied(name: str, feed: str) -> str:
 """
 
 
-SOURCE_CTES = _applied("src", "mutations")
+SOURCE_CTES = applied_ctes("src", "mutations")
 
 # Current replica version per cell.
 REPLICA_CTE = """
@@ -58,7 +58,7 @@ APPLY_CHANGES_SQL = "WITH " + SOURCE_CTES + "SELECT * FROM src"
 
 APPLY_CHANGES_AS_OF_SQL = (
     "WITH " + AS_OF_CTE + ", feed AS (SELECT * FROM mutations WHERE seq <= (SELECT a FROM cut_point)),"
-    + _applied("lag", "feed") + "SELECT * FROM lag"
+    + applied_ctes("lag", "feed") + "SELECT * FROM lag"
 )
 
 COMPARE_REPLICA_SQL = "WITH " + COMPARED_CTES + "SELECT * FROM cmp"
@@ -85,7 +85,7 @@ FROM src GROUP BY row_key
 
 REPLICA_LAG_DIFF_SQL = (
     "WITH " + AS_OF_CTE + ", feed AS (SELECT * FROM mutations WHERE seq <= (SELECT a FROM cut_point)),"
-    + SOURCE_CTES + "," + _applied("lag", "feed") + "," + _compare("d", "src", "lag")
+    + SOURCE_CTES + "," + applied_ctes("lag", "feed") + "," + _compare("d", "src", "lag")
     + "SELECT * FROM d WHERE status <> 'match'"
 )
 
