@@ -115,9 +115,8 @@ def alert_messages(spark: SparkSession, tables_dir: str, alerts_path: str | None
 
 def alert_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
     """(tick, rank, token, running): the first alerts of each tick in token order, as a printout shows them."""
-    history = _alert_history(read_lines(spark, tables_dir), DETECTOR_WINDOWS, THRESHOLD)
-    ranked = preview.first_per_group(history, "tick", [F.col("token")], rows)
-    return ranked.select("tick", "rank", "token", "running")
+    lines = read_lines(spark, tables_dir)
+    return state.first_alerts_per_tick(_running_us(lines, DETECTOR_WINDOWS), state.last_tick_of(lines), DETECTOR_WINDOWS, THRESHOLD, rows)
 
 
 def state_size_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
