@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain Python over the same tables."""
+"""Jobs without expected-result SQL, checked against plain Python over the same tables."""
 
 import os
 from collections import Counter

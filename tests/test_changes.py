@@ -38,7 +38,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, tables):
+def test_matches_expected_sql(spark, data_dir, name, tables):
     folder = os.path.join(data_dir, tables)
     module, sql, columns = CASES[name]
     assert_same(getattr(module, name)(spark, folder), duck(folder), sql, columns)

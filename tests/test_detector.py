@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tidemark.plans import detector, detector_sql
 
-# job name -> (reference SQL, output columns)
+# job name -> (expected-result SQL, output columns)
 CASES = {
     "line_source": (detector_sql.LINE_SOURCE_SQL, ["ts", "line"]),
     "tokenize": (detector_sql.TOKENIZE_SQL, ["ts", "line", "tokens"]),
@@ -31,7 +31,7 @@ LARGE = {"state_snapshots", "alert_history", "alert_messages"}
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, tables):
+def test_matches_expected_sql(spark, data_dir, name, tables):
     if tables == "odd" and name in LARGE:
         pytest.skip("output too large for a row-by-row comparison")
     folder = os.path.join(data_dir, tables)

@@ -20,7 +20,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_matches_reference_sql(spark, data_dir, name):
+def test_stream_matches_expected_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     sql, columns = CASES[name]
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql, columns)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change-feed jobs, over a view ``mutations``."""
+"""Expected-result SQL (DuckDB dialect) for the change-feed jobs, over a view ``mutations``."""
 
 from tidemark.plans.detector_sql import DETECTOR_CTES, FIRST_ALERTS_SELECT
 

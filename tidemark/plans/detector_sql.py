@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the detector jobs, over a view ``feed_lines``.
+"""Expected-result SQL (DuckDB dialect) for the detector jobs, over a view ``feed_lines``.
 
 Each statement states what its job returns; tests run both and compare.
 Ticks are epoch microseconds until the final projection.  DuckDB's ``\\s``

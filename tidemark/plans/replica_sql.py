@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replica jobs, over views ``mutations`` and ``replica_cells``."""
+"""Expected-result SQL (DuckDB dialect) for the replica jobs, over views ``mutations`` and ``replica_cells``."""
 
 # Smallest seq with at least 95% of the distinct seq values at or below it.
 AS_OF_CTE = """

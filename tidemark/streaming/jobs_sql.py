@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final outputs.
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs' final outputs.
 
 With watermark delay D = 1 hour, once a table is read exactly the windows
 ending at or before max(ts) - D are closed; each job's output equals its
