@@ -33,6 +33,7 @@ CASES = {
     "replica_rows": (replica, replica_sql.REPLICA_ROWS_SQL, ["row_key", "cells"]),
     "replica_lag_diff": (replica, replica_sql.REPLICA_LAG_DIFF_SQL, ["row_key", "family", "qualifier", "status", "source_value", "replica_value"]),
     "merge_changes_into_replica": (replica, replica_sql.MERGE_CHANGES_INTO_REPLICA_SQL, CELL),
+    "replica_staleness": (replica, replica_sql.REPLICA_STALENESS_SQL, ["family", "cells", "behind", "ahead", "max_lag_ms", "avg_lag_ms"]),
 }
 
 

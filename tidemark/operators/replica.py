@@ -116,3 +116,22 @@ def merge_into(base: DataFrame, writes: DataFrame, tombstones: DataFrame) -> Dat
 def diff(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Cells where the replica differs from the source: status different, missing or extra."""
     return compare(source, replica).where(F.col("status") != "match")
+
+
+def staleness(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """(family, cells, behind, ahead, max_lag_ms, avg_lag_ms) over cells both sides hold with different values.
+
+    ``lag`` is the source version's ts_ms minus the replica version's: positive
+    when the replica holds an older write, negative when it holds a newer one.
+    """
+    s = source.select(*CELL_KEY, F.col("value").alias("_sv"), F.col("ts_ms").alias("_sts"))
+    r = replica.select(*CELL_KEY, F.col("value").alias("_rv"), F.col("ts_ms").alias("_rts"))
+    lag = (F.col("_sts") - F.col("_rts")).alias("_lag")
+    diff = s.join(r, CELL_KEY).where(F.col("_sv") != F.col("_rv")).select("family", lag)
+    return diff.groupBy("family").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count(F.when(F.col("_lag") > 0, 1)).alias("behind"),
+        F.count(F.when(F.col("_lag") < 0, 1)).alias("ahead"),
+        F.max("_lag").alias("max_lag_ms"),
+        F.avg("_lag").alias("avg_lag_ms"),
+    )

@@ -81,3 +81,9 @@ def merge_changes_into_replica(spark: SparkSession, tables_dir: str, out_dir: st
     path = out_dir or run_dir(spark, "merge_changes_into_replica")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def replica_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(family, cells, behind, ahead, max_lag_ms, avg_lag_ms): how far differing replica cells lag the feed."""
+    source = applied(read_changes(spark, tables_dir))
+    return rp.staleness(source, rp.replica_state(read_replica_cells(spark, tables_dir)))

@@ -98,3 +98,13 @@ WHERE NOT EXISTS (SELECT 1 FROM src_w w WHERE w.row_key = b.row_key AND w.family
                   AND (t.op = 'delete_row' OR (t.op = 'delete_family' AND t.family = b.family)
                        OR (t.op = 'delete_column' AND t.family = b.family AND t.qualifier = b.qualifier)))
 """
+
+REPLICA_STALENESS_SQL = "WITH " + SOURCE_CTES + "," + REPLICA_CTE + """
+SELECT s.family, count(*) AS cells,
+       count(*) FILTER (WHERE s.ts_ms > r.ts_ms) AS behind,
+       count(*) FILTER (WHERE s.ts_ms < r.ts_ms) AS ahead,
+       max(s.ts_ms - r.ts_ms) AS max_lag_ms, avg(s.ts_ms - r.ts_ms) AS avg_lag_ms
+FROM src s JOIN rep r ON s.row_key = r.row_key AND s.family = r.family AND s.qualifier = r.qualifier
+WHERE s.value <> r.value
+GROUP BY s.family
+"""
