@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.encode import change_line
+from tidemark.sources import schemas
 from tidemark.sources.schemas import OPS
 
 DELETE_OPS = ("delete_row", "delete_family", "delete_column")
@@ -54,21 +55,21 @@ def quarantine(changes: DataFrame) -> DataFrame:
     return changes.select("seq", "op", invalid_reason().alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def encoded(changes: DataFrame, ops=OPS) -> DataFrame:
-    """(seq, op, line, logged_at) for every distinct valid message of the chosen ops."""
-    return (
-        changes.where(F.col("op").isin(*ops) & invalid_reason().isNull())
-        .select("seq", "op", change_line().alias("line"), "logged_at")
-        .distinct()
-    )
+def encoded(changes: DataFrame, ops=OPS, timed: bool = False) -> DataFrame:
+    """(seq, op, line) for every distinct valid message of the chosen ops; with ``timed``, also logged_at.
+
+    Without updates among the ops, the cell lists are never referenced, so the
+    scan skips that (largest) column.
+    """
+    cells = "cells" if "update" in ops else F.lit(None).cast(schemas.CHANGES["cells"].dataType)
+    columns = ["seq", "op", change_line(cells=cells).alias("line")] + (["logged_at"] if timed else [])
+    return changes.where(F.col("op").isin(*ops) & invalid_reason(cells=cells).isNull()).select(*columns).distinct()
 
 
 def classify(changes: DataFrame) -> DataFrame:
-    """(seq, op, reason, line, logged_at) for every distinct message: a line if valid, a reason if not."""
+    """(seq, op, reason, line) for every distinct message: a line if valid, a reason if not."""
     reason = invalid_reason()
-    return changes.select(
-        "seq", "op", reason.alias("reason"), F.when(reason.isNull(), change_line()).alias("line"), "logged_at"
-    ).distinct()
+    return changes.select("seq", "op", reason.alias("reason"), F.when(reason.isNull(), change_line()).alias("line")).distinct()
 
 
 def flatten_cells(changes: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def parse_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exported_lines(changes: DataFrame) -> DataFrame:
     """(ts, seq, line): the change log of valid messages, timed by delivery."""
-    return ch.encoded(changes).select(F.col("logged_at").alias("ts"), "seq", "line")
+    return ch.encoded(changes, timed=True).select(F.col("logged_at").alias("ts"), "seq", "line")
 
 
 def export_then_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
