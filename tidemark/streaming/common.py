@@ -18,9 +18,23 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of a folder as a stream with a declared schema; ``glob`` picks file names."""
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` on its file system (local, HDFS, object store) if it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
+def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None,
+                recursive: bool = False) -> DataFrame:
+    """Parquet files of a folder as a stream with a declared schema; ``glob`` picks file names.
+
+    With ``recursive``, files in sub-folders (such as one folder per upstream
+    batch) are read too, and the folder may start empty.
+    """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        ensure_folder(spark, path)
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
