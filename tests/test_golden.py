@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions.tokens import tokens
 from tidemark.operators import changes as ch

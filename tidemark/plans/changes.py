@@ -18,7 +18,7 @@ from tidemark.functions.encode import UPDATE_PREFIX
 from tidemark.functions.messages import message_pieces, parse_piece
 from tidemark.functions.tokens import tokens
 from tidemark.operators import changes as ch
-from tidemark.operators import counts, preview
+from tidemark.operators import preview
 from tidemark.operators.windows import floor_to, micros
 from tidemark.plans.detector import detect
 from tidemark.session import run_dir
