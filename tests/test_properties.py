@@ -87,3 +87,35 @@ def test_running_totals_never_fall_and_end_at_twice_the_occurrences(spark, rows)
         for t in toks:
             occurrences[t] = occurrences.get(t, 0) + 1
     assert seen == {t: 2 * n for t, n in occurrences.items()}
+
+
+def python_tokens(line):
+    delimiters = " \t\n\u000b\f\r+"
+    if line == "":
+        return [""]
+    stripped = line.rstrip(delimiters)
+    if stripped == "":
+        return []
+    out, cur = [], []
+    for c in stripped:
+        if c in delimiters:
+            out.append("".join(cur))
+            cur = []
+        else:
+            cur.append(c)
+    out.append("".join(cur))
+    return out
+
+
+# No-break space, line separator and next-line are not delimiters.
+TEXT = st.text(alphabet=st.sampled_from(list("ab+ \t\n\r\u000b\f") + [" ", " ", "\u0085", "é", "😀", "|"]), max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(TEXT, min_size=1, max_size=40))
+def test_tokenizer_matches_a_plain_splitter(spark, lines):
+    from tidemark.functions.tokens import tokens
+
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    got = {r.i: r.t for r in df.select("i", tokens("line").alias("t")).collect()}
+    assert all(got[i] == python_tokens(line) for i, line in enumerate(lines))
