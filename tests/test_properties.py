@@ -108,7 +108,7 @@ def python_tokens(line):
 
 
 # No-break space, line separator and next-line are not delimiters.
-TEXT = st.text(alphabet=st.sampled_from(list("ab+ \t\n\r\u000b\f") + [" ", " ", "\u0085", "é", "😀", "|"]), max_size=12)
+TEXT = st.text(alphabet=st.sampled_from(list("ab+ \t\n\r\u000b\f") + ["\u00a0", "\u2028", "\u0085", "é", "😀", "|"]), max_size=12)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
