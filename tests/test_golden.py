@@ -28,7 +28,7 @@ TOKEN_CASES = [
     ("a+ +", ["a"]),
     ("a\tb", ["a", "b"]),
     ("a\u000bb", ["a", "b"]),
-    ("a b", ["a b"]),
+    ("a\u00a0b", ["a\u00a0b"]),  # a no-break space does not split
     ("A a,", ["A", "a,"]),
     ("", [""]),
     ("   ", []),
