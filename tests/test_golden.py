@@ -34,7 +34,7 @@ TOKEN_CASES = [
     ("   ", []),
     ("+", []),
     ("close: ", ["close:"]),
-    ("a  ", ["a", " "]),
+    ("a \u2028", ["a", "\u2028"]),
     ("x\r\n", ["x"]),
     ("update:=|Key:k|Family:f|Qualifier:q|Value:v|Timestamp:1|", ["update:=|Key:k|Family:f|Qualifier:q|Value:v|Timestamp:1|"]),
 ]
