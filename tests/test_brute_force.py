@@ -132,13 +132,13 @@ def test_late_lines_brute_force(spark, data_dir, delay_s):
     assert got == want
 
 
-def test_change_log_appends_and_retries_replace(spark, tmp_path):
+def test_change_log_appends_and_retries_write_once(spark, tmp_path):
     log_dir, feed_dir = str(tmp_path / "log"), str(tmp_path / "feed")
     first = spark.createDataFrame([(2, "b"), (1, "a\nsplit")], "seq long, line string")
     second = spark.createDataFrame([(3, "c")], "seq long, line string")
     write_change_log(first, log_dir, feed_dir, 0)
     write_change_log(second, log_dir, feed_dir, 1)
-    write_change_log(second, log_dir, feed_dir, 1)  # a retried batch replaces its own output
+    write_change_log(second, log_dir, feed_dir, 1)  # a retried batch is written once
     assert sorted(tuple(r) for r in read_feed(spark, feed_dir).collect()) == [(1, "a\nsplit"), (2, "b"), (3, "c")]
     text = [r.value for r in read_log_text(spark, log_dir).collect()]
     assert Counter(text) == Counter(["a", "split", "b", "c"])

@@ -23,6 +23,7 @@ from tidemark.operators.windows import floor_to, micros
 from tidemark.plans.detector import detect
 from tidemark.session import run_dir
 from tidemark.sources.change_log import read_feed, write_change_log
+from tidemark.sources.commits import write_once
 from tidemark.sources.schemas import OPS
 from tidemark.sources.tables import read_changes, read_lines, read_raw_cells
 
@@ -107,7 +108,7 @@ def export(changes: DataFrame, out_dir: str, batch_id: int | None = None) -> dic
         valid = classified.where(F.col("reason").isNull()).select("seq", "line")
         bid = write_change_log(valid, paths["log"], paths["feed"], batch_id)
         bad = classified.where(F.col("reason").isNotNull()).select("seq", "op", "reason")
-        bad.write.mode("overwrite").parquet(os.path.join(paths["quarantine"], f"batch={bid:012d}"))
+        write_once(bad, os.path.join(paths["quarantine"], f"batch={bid:012d}"))
     finally:
         classified.unpersist()
     return paths
@@ -122,7 +123,7 @@ def change_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def quarantine_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(seq, op, reason): invalid messages written to a side table, read back."""
     path = out_dir or run_dir(spark, "quarantine_changes")
-    ch.quarantine(read_changes(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    ch.quarantine(read_changes(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

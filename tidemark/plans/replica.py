@@ -79,7 +79,7 @@ def merge_changes_into_replica(spark: SparkSession, tables_dir: str, out_dir: st
     base = rp.replica_state(read_replica_cells(spark, tables_dir))
     merged = rp.merge_into(base, ch.writes(changes), ch.tombstones(changes))
     path = out_dir or run_dir(spark, "merge_changes_into_replica")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sources.commits import write_once
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -59,8 +61,8 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder, replacing a previous attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write one micro-batch's rows to their own folder, once: a retried batch that already committed is skipped."""
+    write_once(df, batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
