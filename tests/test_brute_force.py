@@ -134,6 +134,7 @@ def test_late_lines_brute_force(spark, data_dir, delay_s):
 
 def test_change_log_appends_and_retries_write_once(spark, tmp_path):
     log_dir, feed_dir = str(tmp_path / "log"), str(tmp_path / "feed")
+    # Made-up lines; one holds a line break, as a value may.
     first = spark.createDataFrame([(2, "b"), (1, "a\nsplit")], "seq long, line string")
     second = spark.createDataFrame([(3, "c")], "seq long, line string")
     write_change_log(first, log_dir, feed_dir, 0)

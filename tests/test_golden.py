@@ -88,6 +88,7 @@ CELL = "struct<family:string,qualifier:string,value:string,ts_ms:bigint>"
 
 
 def change_rows(spark):
+    # A made-up feed of nine messages covering every operation.
     rows = [
         (1, "update", "r1", None, None, [("cf", "a", "disk full", 1000), ("cf", "b", "ok", 1000), ("m", "x", "1", 1000)]),
         (2, "update", "r2", None, None, [("cf", "a", "v1", 2000)]),
@@ -158,6 +159,7 @@ def test_tombstone_ties_and_late_position(spark):
     assert live == {("k", "f", "second", 10), ("K", "g", "other key", 13)}
 
 
+# Made-up byte strings, several deliberately invalid UTF-8, for the test.
 @pytest.mark.parametrize("raw", [b"a\xff", b"\xff\xfe", b"ab\xe2\x82", b"\xe9t", b"", "é😀".encode(), b"\xf0\x9f\x98", b"\xed\xa0\x80x"])
 def test_decoding_replaces_each_bad_sequence(spark, raw):
     df = spark.createDataFrame([(1, 0, raw, raw, raw, raw, 5)], schemas.RAW_CELLS)
