@@ -158,3 +158,15 @@ def test_merge_is_idempotent(spark, data_dir, tmp_path):
     a = {tuple(r) for r in spark.read.parquet(str(tmp_path / "once")).select("row_key", "family", "qualifier", "value", "ts_ms").collect()}
     b = {tuple(r) for r in again.select("row_key", "family", "qualifier", "value", "ts_ms").collect()}
     assert a == b
+
+
+def test_delivery_lag(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    got = changes.delivery_lag(spark, folder)
+    exact = got.select("batch_start", "cells", "stale_cells", "max_lag_ms")
+    from tests.compare import assert_same
+    from tidemark.plans import changes_sql
+
+    assert_same(exact, duck(folder), changes_sql.DELIVERY_LAG_EXACT_SQL)
+    rows = got.collect()
+    assert all(r.p50_lag_ms <= r.p99_lag_ms <= r.max_lag_ms for r in rows)

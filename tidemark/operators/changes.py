@@ -95,6 +95,15 @@ def writes(changes: DataFrame) -> DataFrame:
     )
 
 
+def writes_timed(changes: DataFrame) -> DataFrame:
+    """``writes`` with each message's delivery time (logged_at), copies kept."""
+    updates = changes.where((F.col("op") == "update") & F.col("row_key").isNotNull() & F.col("cells").isNotNull())
+    cells = updates.select("seq", "logged_at", F.posexplode("cells").alias("pos", "cell"))
+    return cells.where(~cell_has_null(F.col("cell"))).select(
+        "seq", F.col("pos").cast("int").alias("pos"), F.col("cell.ts_ms").alias("ts_ms"), "logged_at"
+    )
+
+
 def tombstones(changes: DataFrame) -> DataFrame:
     """(op, row_key, family, qualifier, seq) of deletes that name every part their scope needs.
 

@@ -245,3 +245,26 @@ def token_counts_per_line(lines: DataFrame, key: str) -> DataFrame:
         F.when(null, F.lit(0)).otherwise(F.size(t)).cast("bigint").alias("tokens"),
         F.when(null, F.lit(0)).otherwise(F.size(F.filter(t, lambda x: x == ""))).cast("bigint").alias("empty_tokens"),
     )
+
+
+STALE_MS = 3_600_000  # a delivered cell version older than this counts as stale
+
+
+def delivery_lag(spark: SparkSession, tables_dir: str, interval_s: int = 60) -> DataFrame:
+    """(batch_start, cells, stale_cells, max_lag_ms, p50_lag_ms, p99_lag_ms) per arrival interval.
+
+    The lag of a written cell is its message's delivery time minus the cell's
+    version time.  Copies count once.  Percentiles are approximate (a bounded
+    sketch per interval); counts and the maximum are exact.
+    """
+    step = interval_s * 1_000_000
+    cells = ch.writes_timed(read_changes(spark, tables_dir)).distinct()
+    lag = (F.unix_millis("logged_at") - F.col("ts_ms")).alias("lag")
+    timed = cells.select(floor_to(micros("logged_at"), step).alias("_start"), lag)
+    return timed.groupBy("_start").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count(F.when(F.col("lag") > F.lit(STALE_MS), 1)).alias("stale_cells"),
+        F.max("lag").alias("max_lag_ms"),
+        F.percentile_approx("lag", 0.5).alias("p50_lag_ms"),
+        F.percentile_approx("lag", 0.99).alias("p99_lag_ms"),
+    ).select(F.timestamp_micros("_start").alias("batch_start"), "cells", "stale_cells", "max_lag_ms", "p50_lag_ms", "p99_lag_ms")

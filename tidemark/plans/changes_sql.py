@@ -135,3 +135,15 @@ ct AS (SELECT seq, pos, unnest(CASE WHEN line = '' THEN ['']
 pc AS (SELECT seq, pos, token, count(*) AS k FROM ct GROUP BY ALL)
 SELECT token, CAST(sum(k) AS BIGINT) AS n, count(*) AS cells FROM pc GROUP BY token
 """
+
+# The exact columns of delivery_lag (its percentiles are approximate and checked separately).
+DELIVERY_LAG_EXACT_SQL = """
+WITH c AS (SELECT DISTINCT seq, pos, c.ts_ms AS ts_ms, logged_at
+           FROM (SELECT seq, logged_at, unnest(cells) AS c, unnest(generate_series(0, len(cells) - 1)) AS pos
+                 FROM mutations WHERE op = 'update' AND row_key IS NOT NULL AND cells IS NOT NULL)
+           WHERE c.family IS NOT NULL AND c.qualifier IS NOT NULL AND c.value IS NOT NULL AND c.ts_ms IS NOT NULL)
+SELECT make_timestamp((epoch_us(logged_at) // 60000000) * 60000000) AS batch_start, count(*) AS cells,
+       count(*) FILTER (WHERE epoch_us(logged_at) // 1000 - ts_ms > 3600000) AS stale_cells,
+       max(epoch_us(logged_at) // 1000 - ts_ms) AS max_lag_ms
+FROM c GROUP BY 1
+"""
