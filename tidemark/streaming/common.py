@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.commits import write_once
@@ -65,11 +66,32 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     write_once(df, batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All batch folders written under ``root`` so far (empty if none yet)."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_batches(spark: SparkSession, root: str, schema, with_batch: bool = False) -> DataFrame:
+    """All batch folders written under ``root`` so far (empty if none yet).
+
+    With ``with_batch`` the folder's batch id is a ``batch`` column, discovered
+    from the ``batch=<id>`` folder names, so filters on it skip whole folders.
+    """
+    if with_batch:
+        schema = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    if not batch_ids(spark, root):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if not with_batch:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(root)
+
+
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the committed batch folders under ``root``, from a listing (no data is read)."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
