@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as parquet.
 
-    spark-submit tidemark/run.py anomaly_detector /data/feeds /data/out/alerts
+    spark-submit --py-files tidemark.zip tidemark/run.py anomaly_detector /data/feeds /data/out/alerts
     python -m tidemark.run compare_replica /data/feeds /data/out/compare
 
 The job is looked up by name among the batch jobs (``tidemark.plans``) and the
