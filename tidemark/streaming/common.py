@@ -95,3 +95,16 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
         if status.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as later than the watermark, over its recent batches.
+
+    Read from Spark's progress reports on the driver; ``late_lines`` lists such
+    rows for a stored feed.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
+    return total
