@@ -27,7 +27,9 @@ def distinct_quantile(df: DataFrame, column: str, q: float) -> int | None:
     k = max(1, -(-(frac.numerator * n) // frac.denominator))  # rank of the answer, 1-based
     while lo < hi:
         step = -(-(hi - lo + 1) // BUCKETS)
-        bucket = F.floor((v - F.lit(lo)) / F.lit(step)).cast("long")
+        # Decimal arithmetic: the distance between two longs can exceed the long range.
+        offset = v.cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
+        bucket = F.floor(offset / F.lit(step).cast("decimal(20,0)")).cast("long")
         hist = (
             values.where(v.between(lo, hi)).groupBy(bucket.alias("b")).agg(F.count_distinct(v).alias("c")).collect()
         )
