@@ -7,3 +7,10 @@ def test_runner_writes_a_job_result(spark, data_dir, tmp_path):
     out = str(tmp_path / "alerts")
     run.main(["anomaly_detector", os.path.join(data_dir, "sf0.001"), out])
     assert spark.read.parquet(out).columns == ["token", "first_alert_tick", "running"]
+
+
+def test_runner_rejects_an_unknown_job():
+    import pytest
+
+    with pytest.raises(SystemExit):
+        run.find_job("no_such_job")
