@@ -14,3 +14,11 @@ def test_runner_rejects_an_unknown_job():
 
     with pytest.raises(SystemExit):
         run.find_job("no_such_job")
+
+
+def test_runner_passes_job_parameters(spark, data_dir, tmp_path):
+    out = str(tmp_path / "late")
+    run.main(["late_lines", os.path.join(data_dir, "sf0.001"), out, "--param", "delay_s=0"])
+    late = spark.read.parquet(out)
+    assert late.columns == ["file", "row", "ts", "line", "watermark", "late_windows"]
+    assert late.count() > 0

@@ -2,6 +2,7 @@
 
     spark-submit --py-files tidemark.zip tidemark/run.py anomaly_detector /data/feeds /data/out/alerts
     python -m tidemark.run compare_replica /data/feeds /data/out/compare
+    python -m tidemark.run late_lines /data/feeds /data/out/late --param delay_s=3600
 
 The job is looked up by name among the batch jobs (``tidemark.plans``) and the
 streaming jobs (``tidemark.streaming.jobs``).
@@ -33,9 +34,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output (overwrite, append, ...)")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a keyword argument of the job, e.g. delay_s=3600 (integers are converted)")
     args = parser.parse_args(argv)
+    params = dict(_param(p) for p in args.param)
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    find_job(args.job)(spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
+    find_job(args.job)(spark, args.tables_dir, **params).write.mode(args.mode).parquet(args.output)
+
+
+def _param(text: str) -> tuple[str, object]:
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    try:
+        return name, int(value)
+    except ValueError:
+        return name, value
 
 
 if __name__ == "__main__":
