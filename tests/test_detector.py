@@ -25,15 +25,32 @@ CASES = {
     "feed_preview": (detector_sql.FEED_PREVIEW_SQL, ["batch_end", "rank", "ts", "line"]),
 }
 
-# Jobs whose output grows with tokens x ticks are compared on the smallest tables only.
+# Jobs whose output grows with tokens x ticks: on the larger tables they are compared by fingerprint.
 LARGE = {"state_snapshots", "alert_history", "alert_messages"}
+FINGERPRINT = {
+    "state_snapshots": "count(*), sum(running), count(DISTINCT token), min(tick), max(tick)",
+    "alert_history": "count(*), sum(running), count(DISTINCT token), min(tick), max(tick)",
+    "alert_messages": "count(*), sum(length(message)), count(DISTINCT token), min(tick), max(tick)",
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_matches_expected_sql(spark, data_dir, name, tables):
-    if tables == "odd" and name in LARGE:
-        pytest.skip("output too large for a row-by-row comparison")
     folder = os.path.join(data_dir, tables)
     sql, columns = CASES[name]
-    assert_same(getattr(detector, name)(spark, folder), duck(folder), sql, columns)
+    df = getattr(detector, name)(spark, folder)
+    if tables == "odd" and name in LARGE:
+        assert df.columns == columns
+        df.createOrReplaceTempView("job_output")
+        got = tuple(spark.sql(f"SELECT {FINGERPRINT[name]} FROM job_output").first())
+        want = duck(folder).execute(f"SELECT {FINGERPRINT[name]} FROM ({sql})").fetchone()
+        assert [_plain(v) for v in got] == [_plain(v) for v in want]
+        return
+    assert_same(df, duck(folder), sql, columns)
+
+
+def _plain(v):
+    if hasattr(v, "tzinfo"):
+        return v.replace(tzinfo=None)
+    return int(v) if v is not None else None
