@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,38 +16,26 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read
 
 
-class Words(dict):
-    """Token ids by word, so that a frequent word is tokenised once.
+#: How byte-level BPE splits a text before merging: contractions, letters, numbers, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level BPE never joins a word to the space after it, so a text's ids are those of its words, each with
-    the space before it.  That fails where white space precedes a space; ``None`` marks such words.
-    """
 
-    def __init__(self, tokenizer, most: int = 300_000) -> None:
-        self.tokenizer, self.most = tokenizer, most
+class Vocabulary:
+    """A byte-level BPE tokenizer from a file with a line for each token: its bytes in base 64 and its id."""
 
-    def __missing__(self, word: str):
-        if len(self) > self.most:
-            self.clear()
-        ids = None if not word or word[-1].isspace() else self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = ids
-        return ids
+    def __init__(self, path: str) -> None:
+        import tiktoken
 
-    def ids(self, text: str) -> np.ndarray:
-        head, *rest = text.split(" ")
-        parts = [self[w] for w in rest]
-        if None in parts or not head or head[-1].isspace():
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.fromiter(chain(self.tokenizer.encode(head, add_special_tokens=False).ids, chain.from_iterable(parts)), np.uint32)
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        #: For each id, whether its token closes a sentence or a line.
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for t, i in ranks.items() if t.rstrip(b"\"')]*")[-1:] in (b".", b"!", b"?") or b"\n" in t]] = True
 
 
-def sentence_ends(tokenizer) -> np.ndarray:
-    """For each id, whether its token closes a sentence or a line."""
-    vocabulary = tokenizer.get_vocab()
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    for token, number in vocabulary.items():
-        ends[number] = token.rstrip("\"')]*")[-1:] in set(".!?") or "Ċ" in token  # U+010A stands for a line feed
-    return ends
+#: One vocabulary for all tasks of a worker process.
+vocabulary = cache(Vocabulary)
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
@@ -77,36 +66,35 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
 
 def _places(ids: np.ndarray, ends: np.ndarray, doc_ends: np.ndarray, length: int, sentence: float, word: float):
     """Places where a window may end, and what ending there costs; long stretches without any get evenly spaced ones."""
-    free = np.flatnonzero(ends[ids]) + 1
-    places = np.union1d(np.concatenate([[0], free]), doc_ends)
-    gaps = np.flatnonzero(np.diff(places) > length // 8)
-    more = [np.arange(places[g] + length // 16, places[g + 1], length // 16) for g in gaps]
-    forced = np.concatenate(more) if more else np.zeros(0, np.int64)
-    costs = np.concatenate([np.where(np.isin(places, doc_ends), 0.0, sentence), np.full(len(forced), word)])
-    places = np.concatenate([places, forced])
-    order = np.argsort(places, kind="stable")
-    return places[order].astype(np.int64), costs[order]
+    free, docs = ends[ids], np.zeros(len(ids), bool)
+    docs[doc_ends - 1] = True
+    free |= docs
+    places = np.concatenate([[0], np.flatnonzero(free) + 1])
+    forced = np.zeros(len(ids), bool)
+    for gap in np.flatnonzero(np.diff(places) > length // 8):
+        forced[places[gap] + length // 16 - 1 : places[gap + 1] - 1 : length // 16] = True
+    places = np.flatnonzero(free | forced)
+    costs = np.where(docs[places], 0.0, np.where(forced[places], word, sentence))
+    return np.concatenate([[0], places + 1]), np.concatenate([[0.0], costs])
 
 
 def _pack(path: str, length: int, close: int, sentence: float, word: float, segment: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        words, ends = Words(tokenizer), sentence_ends(tokenizer)
+        words = vocabulary(path)
         sequence = TaskContext.get().partitionId() << 33
 
         def flush(keys: list, docs: list) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             sizes = np.array([len(d) for d in docs])
             doc_ends, ids = np.cumsum(sizes), np.concatenate(docs)
-            cuts = np.array(best_cuts(*_places(ids, ends, doc_ends, length, sentence, word), length))
+            cuts = np.array(best_cuts(*_places(ids, words.ends, doc_ends, length, sentence, word), length))
             # A piece starts wherever a document or a sequence does.
             starts = np.union1d(np.concatenate([[0], doc_ends[:-1]]), cuts[:-1])
             stops = np.append(starts[1:], len(ids))
             doc, window = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right")
-            data = ids.astype("<u4").tobytes()
+            data = ids.tobytes()
             yield pa.RecordBatch.from_arrays([
                 pa.array([keys[d] for d in doc.tolist()], pa.int64()), pa.array(starts - (doc_ends - sizes)[doc]), pa.array(stops - starts),
                 pa.array([data[4 * a : 4 * b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()), pa.array(sizes[doc]),
@@ -116,8 +104,8 @@ def _pack(path: str, length: int, close: int, sentence: float, word: float, segm
 
         keys, docs, held = [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                docs.append(np.append(words.ids(text.as_py() or ""), np.uint32(close)))
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                docs.append(np.array([*words.encode(text or ""), close], "<u4"))
                 keys.append(key)
                 held += len(docs[-1])
                 if held >= segment:
@@ -131,8 +119,8 @@ def _pack(path: str, length: int, close: int, sentence: float, word: float, segm
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048, close: int = 1, sentence: float = 16, word: float = 64, segment: int = 1_000_000) -> DataFrame:
     """Cuts documents, in order of doc_id, into pieces that fill sequences of at most ``length`` tokens.
 
-    ``docs`` has doc_id (an integer) and text; other columns are ignored, a null text is empty.  ``tokenizer`` is the path of a
-    byte-level BPE file that every executor can read.  Each document ends with the id ``close``.  A sequence
+    ``docs`` has doc_id (an integer) and text; other columns are ignored, a null text is empty.  ``tokenizer`` is the path of
+    a byte-level BPE vocabulary that every executor can read (see ``Vocabulary``).  Each document ends with the id ``close``.  A sequence
     may end after a document at no cost, after a sentence at the price of ``sentence`` padding tokens, and inside
     a long sentence at that of ``word``.  Of all ways to cut about ``segment`` tokens, the cheapest is taken; only the last
     sequence of such a stretch can be short.  Returns a row per piece: doc_id, start, length, ids (little-endian
@@ -145,7 +133,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, close: int = 1, se
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 tokens.  The folder of the tokenizer file defaults to the variable TOKENIZER_DIR."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """All documents in sequences of 2048 tokens.  The folder of the vocabulary defaults to the variable TOKENIZER_DIR."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(read(spark, tables_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
