@@ -34,8 +34,10 @@ class Vocabulary:
         self.ends[[i for t, i in ranks.items() if t.rstrip(b"\"')]*")[-1:] in (b".", b"!", b"?") or b"\n" in t]] = True
 
 
-#: One vocabulary for all tasks of a worker process.
-vocabulary = cache(Vocabulary)
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    """One vocabulary for all tasks of a worker process."""
+    return Vocabulary(path)
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> list[int]:

@@ -99,7 +99,7 @@ def _open_windows(window: int, digit: int):
     return run
 
 
-def _cut(window: int, digit: int):
+def _cut(window: int, digit: int, as_text: bool):
     """Merges each text's repeated stretches and takes them out."""
     before = window - digit
 
@@ -124,21 +124,22 @@ def _cut(window: int, digit: int):
                     kept.append(data[last:a])
                     last = b
                 kept.append(data[last:])
-                kept = b"".join(kept)
+                kept = b"".join(kept).decode(errors="ignore") if as_text else b"".join(kept)
                 out.append((len(data), [{"start": a, "end": b} for a, b in spans], kept))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in out], pa.int64()),
                  pa.array([x[1] for x in out], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                 pa.array([x[2] for x in out], pa.binary())],
+                 pa.array([x[2] for x in out], pa.string() if as_text else pa.binary())],
                 ["row", "n_bytes", "removed", "kept"])
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) -> DataFrame:
     """Each text without the bytes covered by a ``window``-byte string that also starts anywhere else in the corpus.
 
     ``docs`` has a ``text`` and any other columns, which come back packed in ``row``; added are n_bytes,
-    removed (array of start and end, in bytes) and kept (the remaining bytes).  Texts are UTF-8 and null
+    removed (array of start and end, in bytes) and kept (the remaining bytes; ``as_text`` gives a string
+    without the characters that a cut went through).  Texts are UTF-8 and null
     is empty.  Matches never cross texts; a match may overlap its copy, and all are judged on the input.
 
     Windows are sorted by one digit at a time, and each pass keeps only those that still have an equal:
@@ -166,7 +167,7 @@ def remove_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     opened = windows.join(again, "digit").groupBy("row").agg(F.collect_set("at").alias("opened")).withColumnRenamed("row", "key")
     rows = docs.schema["row"].dataType.simpleString()
     return docs.join(opened, "key", "left").select("row", "text", "closed", "opened").mapInArrow(
-        _cut(window, digit), f"row {rows}, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+        _cut(window, digit, as_text), f"row {rows}, n_bytes long, removed array<struct<start:int,end:int>>, kept {'string' if as_text else 'binary'}")
 
 
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
