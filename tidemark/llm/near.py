@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     sizes = loose.groupBy("component").agg(F.count("*").alias("n"))
     members = loose.join(sizes, "component").withColumn("parts", F.ceil(F.col("n") / block).cast("int"))
     members = members.select("id", F.col("component").alias("loose"), "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
-    texts = members.join(docs.select(F.col("row").alias("id"), "text"), "id").dropDuplicates(["id"])
+    # The members grow with the corpus, so they are merged with the texts at every size and never broadcast.
+    texts = members.hint("merge").join(docs.select(F.col("row").alias("id"), "text"), "id").dropDuplicates(["id"])
     texts = stored(texts, "near")
 
     def compare(rows: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     kept = near_duplicates(docs, **settings).where("kept").select("row").distinct()
     columns = [F.col(f"`{c}`") for c in docs.columns]
     docs = docs.select(F.struct(*columns).alias("all"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"))
-    return docs.join(kept, "row").dropDuplicates(["row"]).select("all.*")
+    return docs.join(kept.hint("merge"), "row").dropDuplicates(["row"]).select("all.*")
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

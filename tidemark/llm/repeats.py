@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read
@@ -95,7 +95,7 @@ def _open_windows(window: int, digit: int):
                     hashes = Prefixes(data).spans(starts, starts + window)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(text + row)), pa.array((starts - offsets[text]).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                        ["row", "at", "digit"])
+                        ["key", "at", "digit"])
     return run
 
 
@@ -148,7 +148,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
        fifty is sorted.  Where all its copies have the same surroundings, every window around it is repeated;
     2. where surroundings differ, by the whole window.
 
-    Each pass counts its digits, partly before the shuffle, so a passage of any frequency is a small group.
+    The first pass counts its digits partly before the shuffle.  The second sends each window once, as three
+    numbers; a frequent passage spreads over as many tasks as it has windows.
     """
     digit = window * 3 // 4
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
@@ -162,9 +163,10 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
         F.collect_set(F.when(F.col("same"), F.col("at"))).alias("closed"), F.collect_set(F.when(~F.col("same"), F.col("at"))).alias("open"))
     places = places.withColumnRenamed("row", "key")
     docs = docs.join(places, "key", "left")
-    windows = docs.where(F.size("open") > 0).select("key", "text", "open").mapInArrow(_open_windows(window, digit), "row long, at int, digit long")
-    again = windows.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1")
-    opened = windows.join(again, "digit").groupBy("row").agg(F.collect_set("at").alias("opened")).withColumnRenamed("row", "key")
+    # The same columns as below, so that the texts are shuffled once for both.
+    windows = docs.where(F.size("open") > 0).select("key", "text", "open", "row").mapInArrow(_open_windows(window, digit), "key long, at int, digit long")
+    windows = windows.withColumn("n", F.count("*").over(Window.partitionBy("digit")))
+    opened = windows.where("n > 1").groupBy("key").agg(F.collect_set("at").alias("opened"))
     rows = docs.schema["row"].dataType.simpleString()
     return docs.join(opened, "key", "left").select("row", "text", "closed", "opened").mapInArrow(
         _cut(window, digit, as_text), f"row {rows}, n_bytes long, removed array<struct<start:int,end:int>>, kept {'string' if as_text else 'binary'}")
