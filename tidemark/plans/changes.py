@@ -116,7 +116,7 @@ def export(changes: DataFrame, out_dir: str, batch_id: int | None = None) -> dic
 
 def change_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(seq, line): the parquet feed written by exporting the whole change feed, read back."""
-    paths = export(read_changes(spark, tables_dir), out_dir or run_dir(spark, "change_export"), 0)
+    paths = export(read_changes(spark, tables_dir), out_dir or run_dir(spark, "change_export"))
     return read_feed(spark, paths["feed"])
 
 
@@ -131,7 +131,7 @@ def change_log_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """(seq, line): encoded messages appended to the text log and the parquet feed, the feed read back."""
     root = out_dir or run_dir(spark, "change_log_sink")
     log = ch.encoded(read_changes(spark, tables_dir)).select("seq", "line")
-    write_change_log(log, os.path.join(root, "log"), os.path.join(root, "feed"), 0)
+    write_change_log(log, os.path.join(root, "log"), os.path.join(root, "feed"))
     return read_feed(spark, os.path.join(root, "feed"))
 
 
@@ -207,20 +207,26 @@ def hot_row_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect(lines)
 
 
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999  # years 1 to 9999
+
+
 def cell_value_lines(changes: DataFrame) -> DataFrame:
-    """(seq, pos, ts, line): one line per distinct cell value of the updates, timed by the cell's version."""
+    """(seq, pos, ts, line): one line per distinct cell value of the updates, timed by the cell's version.
+
+    ``ts`` is null for a version that is no time of the years 1 to 9999, such as the largest long that stands for "latest".
+    """
     cells = changes.where((F.col("op") == "update") & F.col("cells").isNotNull()).select(
         "seq", F.posexplode("cells").alias("pos", "cell")
     )
     return (
         cells.where(F.col("cell.value").isNotNull())
-        .select("seq", "pos", F.timestamp_millis(F.col("cell.ts_ms")).alias("ts"), F.col("cell.value").alias("line"))
+        .select("seq", "pos", F.timestamp_millis(F.when(F.col("cell.ts_ms").between(FIRST_MS, LAST_MS), F.col("cell.ts_ms"))).alias("ts"), F.col("cell.value").alias("line"))
         .distinct()
     )
 
 
 def cell_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(token, first_alert_tick, running): frequent tokens of cell values, timed by cell version."""
+    """(token, first_alert_tick, running): frequent tokens of cell values, timed by cell version; versions that are no times are left out."""
     lines = cell_value_lines(read_changes(spark, tables_dir)).where(F.col("ts").isNotNull())
     return detect(lines)
 

@@ -16,6 +16,7 @@ from tidemark.functions.tokens import tokens
 from tidemark.operators import counts, preview, sketch, state
 from tidemark.operators.windows import DETECTOR_WINDOWS, Windows, floor_to, micros, sliding_windows as assign_windows, tumbling_batches as batch_lines
 from tidemark.session import run_dir
+from tidemark.sources.commits import committed
 from tidemark.sources.tables import read_lines
 
 THRESHOLD = 10  # alert when a running total is strictly above this
@@ -107,9 +108,12 @@ def alert_rows(history: DataFrame) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, tables_dir: str, alerts_path: str | None = None) -> DataFrame:
-    """(tick, token, message): every alert written to an alert table, read back."""
+    """(tick, token, message): every alert appended to an alert table that does not have it yet, the table read back."""
     path = alerts_path or run_dir(spark, "alert_messages")
-    alert_rows(_alert_history(read_lines(spark, tables_dir), DETECTOR_WINDOWS, THRESHOLD)).write.mode("append").parquet(path)
+    alerts = alert_rows(_alert_history(read_lines(spark, tables_dir), DETECTOR_WINDOWS, THRESHOLD))
+    if alerts_path and committed(spark, path):
+        alerts = alerts.join(spark.read.parquet(path), ["tick", "token"], "left_anti")
+    alerts.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -27,13 +27,23 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None,
                 recursive: bool = False) -> DataFrame:
     """Parquet files of a folder as a stream with a declared schema; ``glob`` picks file names.
 
+    If ``glob`` names a sub-folder, it is a table stored as many files, and that folder is read.
+
     With ``recursive``, files in sub-folders (such as one folder per upstream
     batch) are read too, and the folder may start empty.
     """
+    if glob and is_folder(spark, os.path.join(path, glob)):
+        path, glob = os.path.join(path, glob), None
     reader = spark.readStream.schema(schema)
     if recursive:
         ensure_folder(spark, path)
