@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, stored
 from tidemark.llm.rolling import Prefixes, chunks
 
 _LAST = np.uint64(2**64 - 1)
@@ -145,8 +145,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
     Windows are sorted by one digit at a time, and each pass keeps only those that still have an equal:
 
     1. by a digit of three quarters of the window, chosen by content, so that only about one position in
-       fifty is sorted.  Where all its copies have the same surroundings, every window around it is repeated;
-    2. where surroundings differ, by the whole window.
+       fifty is sorted.  Where a copy has the same surroundings too, every window around it is repeated;
+    2. where surroundings differ, by the whole window, taken from one text for each kind of surroundings.
 
     The first pass counts its digits partly before the shuffle.  The second sends each window once, as three
     numbers; a frequent passage spreads over as many tasks as it has windows.
@@ -159,9 +159,12 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
     filed = texts.mapInArrow(_file(window, digit), "row long, at int, digit long, around long")
     groups = filed.groupBy("digit").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
     groups = groups.where("n > 1").select("digit", (F.col("a") == F.col("b")).alias("same"))
-    places = filed.drop("around").join(groups, "digit").groupBy("row").agg(
-        F.collect_set(F.when(F.col("same"), F.col("at"))).alias("closed"), F.collect_set(F.when(~F.col("same"), F.col("at"))).alias("open"))
-    places = places.withColumnRenamed("row", "key")
+    again = stored(filed.join(groups, "digit"), "repeats")
+    around = again.where("NOT same").groupBy("digit", "around").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    places = again.join(around, ["digit", "around"], "left")
+    closed, speaks = F.col("same") | (F.col("n") > 1), ~F.col("same") & ((F.col("n") == 1) | (F.col("row") == F.col("first")))
+    places = places.groupBy(F.col("row").alias("key")).agg(
+        F.collect_set(F.when(closed, F.col("at"))).alias("closed"), F.collect_set(F.when(speaks, F.col("at"))).alias("open"))
     docs = docs.join(places, "key", "left")
     # The same columns as below, so that the texts are shuffled once for both.
     windows = docs.where(F.size("open") > 0).select("key", "text", "open", "row").mapInArrow(_open_windows(window, digit), "key long, at int, digit long")
