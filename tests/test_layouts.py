@@ -56,3 +56,32 @@ def test_a_rerun_adds_no_alert_twice(spark, tmp_path):
     first = detector.alert_messages(spark, str(tmp_path), table).count()
     again = detector.alert_messages(spark, str(tmp_path), table)
     assert again.count() == first == again.select(F.countDistinct("tick", "token")).first()[0] > 0
+
+
+def test_a_later_run_reads_only_new_files(spark, tmp_path):
+    """Two runs in one folder, with a file more before the second, give what one run over both files gives."""
+    table = str(tmp_path / "feed_lines.parquet")
+    root = str(tmp_path / "work")
+    counts = []
+    for rows in ([(s, "a b") for s in range(8)], [(4000, "c"), (4001, "a"), (9000, None)]):
+        _lines(spark, rows).coalesce(1).write.mode("append").parquet(table)
+        counts.append(jobs.line_source_stream(spark, str(tmp_path), root=os.path.join(root, "lines")).count())
+        again = jobs.anomaly_detector_stream(spark, str(tmp_path), root=os.path.join(root, "detector"))
+    assert counts == [8, 10]
+    assert sorted(again.collect()) == sorted(jobs.anomaly_detector_stream(spark, str(tmp_path)).collect())
+    assert {r.token: r.running for r in again.collect()} == {"a": 18, "b": 16}
+
+
+def test_one_file_at_a_time_gives_the_same_alerts(spark, tmp_path):
+    for start in (0, 3000, 6000, 20_000):
+        _lines(spark, [(start + s, f"x y{start}") for s in range(4 + start // 1000)]).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_lines.parquet"))
+    whole = sorted(jobs.anomaly_detector_stream(spark, str(tmp_path)).collect())
+    assert whole and all(r.first_alert_tick for r in whole)
+    assert sorted(jobs.anomaly_detector_stream(spark, str(tmp_path), files_per_trigger=1).collect()) == whole
+
+
+def test_files_of_closed_windows_follow_their_hours(spark, tmp_path):
+    _lines(spark, [(s, f"t{s % 97} t{s % 89}") for s in range(0, 6 * 3600, 7)] + [(90_000, None)]).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    hours = jobs.window_counts_stream(spark, str(tmp_path), root=str(tmp_path / "work")).inputFiles()
+    per_hour = [sum(f.rsplit("/", 2)[1] == h for f in hours) for h in {f.rsplit("/", 2)[1] for f in hours}]
+    assert len(per_hour) >= 6 and max(per_hour) <= 4

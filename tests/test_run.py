@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from tidemark import run
 
 
@@ -9,11 +11,10 @@ def test_runner_writes_a_job_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).columns == ["token", "first_alert_tick", "running"]
 
 
-def test_runner_rejects_an_unknown_job():
-    import pytest
-
+@pytest.mark.parametrize("name", ["no_such_job", "detect", "DataFrame", "lines_stream"])
+def test_runner_rejects_what_is_no_job(name):
     with pytest.raises(SystemExit):
-        run.find_job("no_such_job")
+        run.find_job(name)
 
 
 def test_runner_passes_job_parameters(spark, data_dir, tmp_path):

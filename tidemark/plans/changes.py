@@ -23,7 +23,7 @@ from tidemark.operators.windows import floor_to, micros
 from tidemark.plans.detector import detect
 from tidemark.session import run_dir
 from tidemark.sources.change_log import read_feed, write_change_log
-from tidemark.sources.commits import write_once
+from tidemark.sources.commits import batch_path, write_once
 from tidemark.sources.schemas import OPS
 from tidemark.sources.tables import read_changes, read_lines, read_raw_cells
 
@@ -108,7 +108,7 @@ def export(changes: DataFrame, out_dir: str, batch_id: int | None = None) -> dic
         valid = classified.where(F.col("reason").isNull()).select("seq", "line")
         bid = write_change_log(valid, paths["log"], paths["feed"], batch_id)
         bad = classified.where(F.col("reason").isNotNull()).select("seq", "op", "reason")
-        write_once(bad, os.path.join(paths["quarantine"], f"batch={bid:012d}"))
+        write_once(bad, batch_path(paths["quarantine"], bid))
     finally:
         classified.unpersist()
     return paths

@@ -2,6 +2,7 @@
 
     spark-submit --py-files tidemark.zip tidemark/run.py anomaly_detector /data/feeds /data/out/alerts
     python -m tidemark.run compare_replica /data/feeds /data/out/compare
+    python -m tidemark.run anomaly_detector_stream /data/feeds /data/out/now --param root=/data/work/detector
     python -m tidemark.run late_lines /data/feeds /data/out/late --param delay_s=3600
 
 The job is looked up by name among the batch jobs (``tidemark.plans``) and the
@@ -11,6 +12,7 @@ streaming jobs (``tidemark.streaming.jobs``).
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +23,10 @@ MODULES = (detector, changes, replica, late, jobs)
 
 
 def find_job(name: str):
+    """The job of that name: a function of (spark, tables_dir, ...) that one of the job modules defines."""
     for module in MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
             return job
     raise SystemExit(f"unknown job: {name}")
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sources.commits import write_once
+from tidemark.sources.commits import batch_path, write_once
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -18,7 +20,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
     Takes effect for queries started afterwards with a new checkpoint.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; later ones follow the session's setting again."""
+    before = spark.conf.get(STATE_STORE)
+    use_rocksdb_state(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -67,46 +80,11 @@ def finish(query: StreamingQuery, wait: bool = True) -> StreamingQuery:
     return query
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:012d}")
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to their own folder, once: a retried batch that already committed is skipped."""
     write_once(df, batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema, with_batch: bool = False) -> DataFrame:
-    """All batch folders written under ``root`` so far (empty if none yet).
-
-    With ``with_batch`` the folder's batch id is a ``batch`` column, discovered
-    from the ``batch=<id>`` folder names, so filters on it skip whole folders.
-    """
-    if with_batch:
-        schema = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not batch_ids(spark, root):
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema)
-    if not with_batch:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(root)
-
-
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the committed batch folders under ``root``, from a listing (no data is read)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as later than the watermark, over its recent batches.
 
