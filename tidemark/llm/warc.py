@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr|main|aside|dd|dt|dl|form)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>", re.I)
-_TAG = re.compile(r"<[a-z/!?](?:\"[^\"]*\"|'[^']*'|[^'\">])*+>", re.I)
-_SPACE = re.compile(r"[^\S\n]+")
+_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr|main|aside|dd|dt|dl|form)\b(?:[^'\">]++|\"[^\"]*\"|'[^']*')*+>", re.I)
+_TAG = re.compile(r"<[a-z/!?](?:[^'\">]++|\"[^\"]*\"|'[^']*')*+>", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 
 
 def page_text(page: str) -> str:
     """The visible text of a page: a line for each block, without scripts, styles, comments and tags."""
     page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page.replace("\n", " "))))
-    lines = (_SPACE.sub(" ", line).strip() for line in html.unescape(page).split("\n"))
+    lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
