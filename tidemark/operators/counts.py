@@ -59,16 +59,20 @@ def bucket_counts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, ts: str = "ts
     )
 
 
-def running_totals_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOWS) -> DataFrame:
-    """(token, _tick, n, running) from per-bucket counts; stays partitioned by token."""
+def tick_counts_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOWS) -> DataFrame:
+    """(token, _tick, n): window counts from per-bucket counts; stays partitioned by token."""
     spread = buckets.select(
         "token",
         F.explode(F.array(*[F.col("_bucket") + F.lit(k * w.slide_us) for k in range(w.per_row)])).alias("_tick"),
         "c",
     )
-    per_tick = spread.groupBy("token", "_tick").agg(F.sum("c").alias("n"))
+    return spread.groupBy("token", "_tick").agg(F.sum("c").alias("n"))
+
+
+def running_totals_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOWS) -> DataFrame:
+    """(token, _tick, n, running) from per-bucket counts; stays partitioned by token."""
     by_token = Window.partitionBy("token").orderBy("_tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_tick.withColumn("running", F.sum("n").over(by_token))
+    return tick_counts_from_buckets(buckets, w).withColumn("running", F.sum("n").over(by_token))
 
 
 def running_totals(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, ts: str = "ts", line: str = "line") -> DataFrame:
@@ -99,3 +103,14 @@ def first_alerts(running: DataFrame, threshold: int = 10) -> DataFrame:
         .groupBy("token")
         .agg(F.min("tick").alias("first_alert_tick"), F.max("running").alias("running"))
     )
+
+
+def bursts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, threshold: int = 10) -> DataFrame:
+    """(token, first_tick, last_tick, peak): each longest run of consecutive ticks with window counts above the threshold."""
+    high = tick_counts_from_buckets(bucket_counts(lines, w), w).where(F.col("n") > F.lit(threshold))
+    # Consecutive ticks rise in step with their row number, so the difference names the run.
+    place = F.row_number().over(Window.partitionBy("token").orderBy("_tick"))
+    runs = high.withColumn("_run", F.col("_tick") - place * F.lit(w.slide_us))
+    return runs.groupBy("token", "_run").agg(F.min("_tick").alias("_from"), F.max("_tick").alias("_to"), F.max("n").alias("peak")).select(
+        "token", F.timestamp_micros("_from").alias("first_tick"), F.timestamp_micros("_to").alias("last_tick"), "peak"
+    )

@@ -3,10 +3,10 @@
 Per cell the write with the highest (seq, ts_ms, list position) wins; it
 survives unless a row, family or column tombstone covering it has a higher seq.
 Writes are reduced to one winner per cell with a partial aggregate (max of a
-struct), so a hot row shrinks to one row per column before the shuffle.  The
-three tombstone scopes are reduced to their newest seq and joined back; at run
-time adaptive execution broadcasts a scope table only when its measured size
-is small.
+struct), so a hot row shrinks to one row per column before the shuffle; column
+tombstones share that aggregate.  Row and family tombstones are reduced to their
+newest seq and joined back; at run time adaptive execution broadcasts such a
+table only when its measured size is small.
 """
 
 from __future__ import annotations
@@ -18,35 +18,38 @@ CELL_KEY = ["row_key", "family", "qualifier"]
 STATUSES = ("match", "different", "missing", "extra")
 
 
-def latest_writes(writes: DataFrame) -> DataFrame:
-    """(row_key, family, qualifier, value, ts_ms, seq): the winning write of each cell."""
-    win = F.max(F.struct("seq", "ts_ms", "pos", "value")).alias("w")
-    return writes.groupBy(*CELL_KEY).agg(win).select(
-        *CELL_KEY, F.col("w.value").alias("value"), F.col("w.ts_ms").alias("ts_ms"), F.col("w.seq").alias("seq")
-    )
+def newest_tombstones(tombstones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Newest tombstone seq per row, and per (row, family)."""
+    rows = tombstones.where(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("seq").alias("_del_row"))
+    families = tombstones.where(F.col("op") == "delete_family").groupBy("row_key", "family").agg(F.max("seq").alias("_del_fam"))
+    return rows, families
+
 
+def cell_states(writes: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Each cell that a write or a column delete names: its winning write ``w`` and the newest tombstones that cover it.
 
-def newest_tombstones(tombstones: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Newest tombstone seq per row, per (row, family) and per (row, family, qualifier)."""
-    t = tombstones
-    rows = t.where(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("seq").alias("_del_row"))
-    fams = t.where(F.col("op") == "delete_family").groupBy("row_key", "family").agg(F.max("seq").alias("_del_fam"))
-    cols = t.where(F.col("op") == "delete_column").groupBy(*CELL_KEY).agg(F.max("seq").alias("_del_col"))
-    return rows, fams, cols
+    ``w`` holds (seq, ts_ms, pos, value); ``_del_col``, ``_del_fam`` and ``_del_row`` hold seqs.  All are null where there is none.
+    """
+    written = writes.select(*CELL_KEY, F.struct("seq", "ts_ms", "pos", "value").alias("w"))
+    deleted = tombstones.where(F.col("op") == "delete_column").select(*CELL_KEY, F.col("seq").alias("_del_col"))
+    cells = written.unionByName(deleted, allowMissingColumns=True).groupBy(*CELL_KEY).agg(F.max("w").alias("w"), F.max("_del_col").alias("_del_col"))
+    rows, families = newest_tombstones(tombstones)
+    return cells.join(families, ["row_key", "family"], "left").join(rows, "row_key", "left")
 
 
-def covered(cells: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """``cells`` with ``_deleted``: the newest seq of a tombstone covering each cell, or null."""
-    rows, fams, cols = newest_tombstones(tombstones)
-    joined = cells.join(cols, CELL_KEY, "left").join(fams, ["row_key", "family"], "left").join(rows, ["row_key"], "left")
-    return joined.withColumn("_deleted", F.greatest("_del_col", "_del_fam", "_del_row")).drop("_del_col", "_del_fam", "_del_row")
+def live_cells(writes: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """The ``cell_states`` whose winning write no newer tombstone covers."""
+    deleted = F.greatest("_del_col", "_del_fam", "_del_row")
+    alive = F.col("w").isNotNull() & (deleted.isNull() | (F.col("w.seq") > deleted))
+    return cell_states(writes, tombstones).where(alive)
 
 
 def apply_changes(writes: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """(row_key, family, qualifier, value, ts_ms, seq): live cells after all writes and deletes."""
-    winners = covered(latest_writes(writes), tombstones)
-    alive = F.col("_deleted").isNull() | (F.col("seq") > F.col("_deleted"))
-    return winners.where(alive).select(*CELL_KEY, "value", "ts_ms", "seq")
+    """(row_key, family, qualifier, value, ts_ms, seq): live cells after all writes and deletes.
+
+    ``seq`` can be of any type that sorts in the order of the messages.
+    """
+    return live_cells(writes, tombstones).select(*CELL_KEY, "w.value", "w.ts_ms", "w.seq")
 
 
 def replica_state(replica_cells: DataFrame) -> DataFrame:
@@ -99,18 +102,20 @@ def wide_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+BEFORE_ALL = -(2**63)  # the seq of cells that are older than every message
+
+
 def merge_into(base: DataFrame, writes: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """The replica ``base`` (row_key, family, qualifier, value, ts_ms) with the changes merged in.
+    """The replica ``base`` (row_key, family, qualifier, value, ts_ms, perhaps seq) with the changes merged in.
 
-    Base cells are older than every message: a cell written by the feed takes
-    its winning write (or goes, if a newer tombstone covers it); an unwritten
-    base cell stays unless a tombstone covers it.  Output ``seq`` is null for an
-    untouched base cell.  Merging the same changes again gives the same table.
+    Base cells count as writes: those of an earlier merge at their ``seq``, all others before every message.
+    The highest ts_ms of a base cell counts.  Output ``seq`` is null for a cell that no message wrote.
+    Merging the same changes again gives the same table.
     """
-    changed = apply_changes(writes, tombstones)
-    written = writes.select(*CELL_KEY).distinct()
-    untouched = covered(base.join(written, CELL_KEY, "left_anti"), tombstones).where(F.col("_deleted").isNull())
-    return changed.unionByName(untouched.select(*CELL_KEY, "value", "ts_ms", F.lit(None).cast("bigint").alias("seq")))
+    seq = F.coalesce("seq", F.lit(BEFORE_ALL)) if "seq" in base.columns else F.lit(BEFORE_ALL)
+    held = base.select(*CELL_KEY, "value", "ts_ms", seq.alias("seq"), F.lit(-1).alias("pos"))
+    merged = apply_changes(held.unionByName(writes), tombstones)
+    return merged.withColumn("seq", F.when(F.col("seq") != F.lit(BEFORE_ALL), F.col("seq")))
 
 
 def diff(source: DataFrame, replica: DataFrame) -> DataFrame:

@@ -82,9 +82,14 @@ def threshold_filter(spark: SparkSession, tables_dir: str, threshold: int = THRE
     return counts.threshold_filter(r, threshold).select("tick", "token", "running")
 
 
-def anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anomaly_detector(spark: SparkSession, tables_dir: str, window_s: int = 10, slide_s: int = 5, threshold: int = THRESHOLD) -> DataFrame:
     """(token, first_alert_tick, running): the detector over the whole line feed."""
-    return detect(read_lines(spark, tables_dir))
+    return detect(read_lines(spark, tables_dir), Windows(window_s, slide_s), threshold)
+
+
+def token_bursts(spark: SparkSession, tables_dir: str, window_s: int = 10, slide_s: int = 5, threshold: int = THRESHOLD) -> DataFrame:
+    """(token, first_tick, last_tick, peak): alerts that clear, by the count of each window alone."""
+    return counts.bursts(read_lines(spark, tables_dir), Windows(window_s, slide_s), threshold)
 
 
 def anomaly_detector_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,10 @@ FROM (SELECT ts, line, (epoch_us(ts) // 60000000) * 60000000 AS s,
       FROM feed_lines WHERE line IS NOT NULL)
 WHERE rk <= 10
 """
+
+# Consecutive ticks rise in step with their row number, so the difference names the run.
+TOKEN_BURSTS_SQL = TOKENS_CTE + """
+SELECT token, make_timestamp(min(tick_us)) AS first_tick, make_timestamp(max(tick_us)) AS last_tick, max(n) AS peak
+FROM (SELECT *, tick_us - 5000000 * row_number() OVER (PARTITION BY token ORDER BY tick_us) AS burst FROM run WHERE n > 10)
+GROUP BY token, burst
+"""

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark.functions.messages import parse_piece
 from tidemark.operators import changes as ch
+from tidemark.operators import history
 from tidemark.operators import replica as rp
 from tidemark.operators.selection import distinct_quantile
+from tidemark.plans.changes import split_messages
 from tidemark.session import run_dir
-from tidemark.sources.tables import read_changes, read_replica_cells
+from tidemark.sources import schemas
+from tidemark.sources.commits import batch_ids, batch_path, write_once
+from tidemark.sources.tables import read_changes, read_lines, read_replica_cells
 
 LAG_FRACTION = 0.95  # a lagging replica has applied this share of the distinct messages
 
@@ -73,14 +79,52 @@ def replica_lag_diff(spark: SparkSession, tables_dir: str, as_of: int | None = N
     return rp.diff(applied(changes), applied(changes.where(F.col("seq") <= F.lit(cut))))
 
 
+MERGED = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (*rp.CELL_KEY, "value")] + [T.StructField("ts_ms", T.LongType()), T.StructField("seq", T.LongType())]
+)
+
+
 def merge_changes_into_replica(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """(row_key, family, qualifier, value, ts_ms, seq): the replica scan with the feed merged in, written and read back."""
+    """(row_key, family, qualifier, value, ts_ms, seq): the replica with the feed merged in, written and read back.
+
+    Each run adds a version of the table under ``out_dir``, merged from the newest one there; the first starts
+    from the replica scan.  Running it again on the same feed changes nothing.
+    """
+    root = out_dir or run_dir(spark, "merge_changes_into_replica")
+    versions = batch_ids(spark, root)
+    base = spark.read.schema(MERGED).parquet(batch_path(root, versions[-1])) if versions else read_replica_cells(spark, tables_dir)
+    changes = read_changes(spark, tables_dir)
+    merged = batch_path(root, versions[-1] + 1 if versions else 0)
+    write_once(rp.merge_into(base, ch.writes(changes), ch.tombstones(changes)), merged)
+    return spark.read.schema(MERGED).parquet(merged)
+
+
+def cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(row_key, family, qualifier, value, ts_ms, from_seq, to_seq, ended_by): every value a cell held, and for how long."""
+    changes = read_changes(spark, tables_dir)
+    return history.cell_history(ch.writes(changes), ch.tombstones(changes))
+
+
+def compact_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The change feed without superseded writes and deletes, written as a table that the other jobs can read."""
     changes = read_changes(spark, tables_dir)
-    base = rp.replica_state(read_replica_cells(spark, tables_dir))
-    merged = rp.merge_into(base, ch.writes(changes), ch.tombstones(changes))
-    path = out_dir or run_dir(spark, "merge_changes_into_replica")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    path = out_dir or run_dir(spark, "compact_changes")
+    history.compacted(changes, ch.writes(changes), ch.tombstones(changes)).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.CHANGES).parquet(path)
+
+
+def restore_from_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(row_key, family, qualifier, value, ts_ms, received_at): the table rebuilt from the received change-log text.
+
+    Messages are ordered by time, then text of their line, then place in it.  Incomplete updates count with the cells
+    they still show; incomplete deletes do not count.
+    """
+    pieces = split_messages(read_lines(spark, tables_dir))
+    messages = pieces.select(F.struct("ts", "line", "piece").alias("seq"), parse_piece("message").alias("m")).select("seq", "m.*")
+    cells = messages.where("op = 'update'").select("seq", "row_key", F.posexplode("cells").alias("pos", "cell"))
+    writes = cells.select("row_key", "cell.*", "seq", "pos")
+    live = rp.apply_changes(writes, ch.tombstones(messages.where("complete")))
+    return live.select(*rp.CELL_KEY, "value", "ts_ms", F.col("seq.ts").alias("received_at"))
 
 
 def replica_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,34 @@ FROM src s JOIN rep r ON s.row_key = r.row_key AND s.family = r.family AND s.qua
 WHERE s.value <> r.value
 GROUP BY s.family
 """
+
+# Every write once, with the next write to its cell and the first later tombstone that covers it.
+CELL_HISTORY_SQL = "WITH " + SOURCE_CTES + """,
+once AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, seq ORDER BY ts_ms DESC, pos DESC) AS rn FROM src_w) WHERE rn = 1),
+chained AS (SELECT *, lead(seq) OVER (PARTITION BY row_key, family, qualifier ORDER BY seq) AS next_write FROM once),
+gone AS (SELECT c.row_key, c.family, c.qualifier, c.seq, min(t.seq) AS del, arg_min(t.op, t.seq) AS del_op
+         FROM chained c JOIN src_t t ON t.row_key = c.row_key AND t.seq > c.seq
+          AND (t.op = 'delete_row' OR (t.op = 'delete_family' AND t.family = c.family)
+               OR (t.op = 'delete_column' AND t.family = c.family AND t.qualifier = c.qualifier))
+         GROUP BY ALL)
+SELECT c.row_key, c.family, c.qualifier, c.value, c.ts_ms, c.seq AS from_seq, least(c.next_write, g.del) AS to_seq,
+       CASE WHEN c.next_write IS NULL THEN g.del_op WHEN g.del IS NULL OR c.next_write < g.del THEN 'update' ELSE g.del_op END AS ended_by
+FROM chained c LEFT JOIN gone g ON g.row_key = c.row_key AND g.family = c.family AND g.qualifier = c.qualifier AND g.seq = c.seq
+"""
+
+COMPACT_CHANGES_SQL = "WITH " + SOURCE_CTES + """,
+cells_left AS (SELECT s.seq, s.row_key, s.family, s.qualifier, s.value, s.ts_ms, max(w.pos) AS pos
+               FROM src s JOIN src_w w USING (row_key, family, qualifier, seq, ts_ms, value) GROUP BY ALL),
+kept AS (
+  SELECT seq, list(struct_pack(family := family, qualifier := qualifier, value := value, ts_ms := ts_ms) ORDER BY pos) AS cells
+  FROM cells_left GROUP BY seq
+  UNION ALL
+  SELECT DISTINCT t.seq, NULL FROM src_t t
+  WHERE NOT EXISTS (SELECT 1 FROM src_t u WHERE u.seq > t.seq AND u.row_key = t.row_key
+                    AND (u.op = 'delete_row' OR (u.op = 'delete_family' AND t.op <> 'delete_row' AND u.family = t.family)
+                         OR (u.op = 'delete_column' AND t.op = 'delete_column' AND u.family = t.family AND u.qualifier = t.qualifier)))
+    AND NOT EXISTS (SELECT 1 FROM src_w w WHERE t.op = 'delete_column' AND w.seq > t.seq AND w.row_key = t.row_key
+                    AND w.family = t.family AND w.qualifier = t.qualifier))
+SELECT m.seq, m.op, m.row_key, m.family, m.qualifier, k.cells, m.logged_at
+FROM (SELECT DISTINCT seq, op, row_key, family, qualifier, logged_at FROM mutations) m JOIN kept k USING (seq)
+"""

@@ -17,17 +17,18 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tidemark.plans import changes, detector, late, replica
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, text_logs
 
-MODULES = (detector, changes, replica, late, jobs)
+MODULES = (detector, changes, replica, late, jobs, text_logs)
 
 
 def find_job(name: str):
-    """The job of that name: a function of (spark, tables_dir, ...) that one of the job modules defines."""
+    """The job of that name: a function of (spark, folder of tables or logs, ...) that one of the job modules defines."""
     for module in MODULES:
         job = getattr(module, name, None)
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
-            return job
+        if inspect.isfunction(job) and job.__module__ == module.__name__:
+            if list(inspect.signature(job).parameters)[:2] in (["spark", "tables_dir"], ["spark", "logs_dir"]):
+                return job
     raise SystemExit(f"unknown job: {name}")
 
 
