@@ -129,6 +129,18 @@ def test_packed_pieces_give_back_the_tokens(docs, rows):
     assert b"".join(one.ids) == b"".join(i.to_bytes(4, "little") for i in [*encode(rows[68][1]), 1])
 
 
+def test_a_text_break_inside_a_text_is_one_token(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a<|endoftext|>\n\n b", "<|endoftext| >"]  # made up for this test
+    got = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    want = [[*full.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert {r.doc_id: r.ids for r in got} == {k: b"".join(i.to_bytes(4, "little") for i in ids) for k, ids in enumerate(want)}
+    assert 50256 in want[0] and len(want[0]) == 5
+
+
 def test_best_cuts_match_a_full_search():
     import numpy as np
 

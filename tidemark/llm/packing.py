@@ -6,7 +6,7 @@ import base64
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,23 @@ from tidemark.llm.common import read
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The token between texts.  It takes the id after the last one of the file, also where a text spells it out.
+BREAK = "<|endoftext|>"
+
+
 class Vocabulary:
-    """A byte-level BPE tokenizer from a file with a line for each token: its bytes in base 64 and its id."""
+    """A byte-level BPE tokenizer from a file with a line for each token, its bytes in base 64 and its id, and from ``BREAK``."""
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        #: For each id, whether its token closes a sentence or a line.
-        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        last = max(ranks.values()) + 1
+        self.encode = partial(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={BREAK: last}).encode, allowed_special="all")
+        #: For each id, whether its token closes a sentence, a line or a text.
+        self.ends = np.zeros(last + 1, bool)
+        self.ends[last] = True
         self.ends[[i for t, i in ranks.items() if t.rstrip(b"\"')]*")[-1:] in (b".", b"!", b"?") or b"\n" in t]] = True
 
 
