@@ -170,6 +170,16 @@ def test_vectors_reach_nine_tenths_of_the_nearest(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0][:2] == [605, 606]
 
 
+def test_few_vectors_of_a_length_find_all_their_nearest(spark):
+    rng = random.Random(3)
+    vectors = [(i, [rng.gauss(0, 1) for _ in range(8 if i < 20 else 16)]) for i in range(420)]
+    got = neighbours.nearest_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") < 20, block=20).collect()
+    cos = lambda a, b: sum(x * y for x, y in zip(a, b)) / (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5
+    for q, v in vectors[:20]:
+        near_ids = sorted((i for i, _ in vectors[:20] if i != q), key=lambda i: -cos(v, vectors[i][1]))[:5]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == near_ids
+
+
 def test_scores_hold_on_documents_they_have_not_seen(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))

@@ -38,13 +38,16 @@ def _search(nearest: int, trees: int, bits: int, reach: float):
                 prefix = sought[t] >> cut
                 bounds[cut, 0, t], bounds[cut, 1, t] = np.searchsorted(hashes[t], prefix << cut), np.searchsorted(hashes[t], (prefix + 1) << cut)
         offered = (bounds[:, 1] - bounds[:, 0]).sum(1)
-        level = np.argmax(offered >= min(reach, trees) * len(x), axis=0)
+        # Trees offer many rows twice, so the level where they offer enough entries is only the first that can do.
+        due = min(len(x), 1 + max(int(reach * len(x)), trees * nearest))
+        level = np.argmax(offered >= due, axis=0)
         out_q, out_v, out_s = [], [], []
         for k, cut in enumerate(level):
-            seen = np.zeros(len(x), bool)
-            for t in range(trees):
-                seen[order[t, bounds[cut, 0, t, k] : bounds[cut, 1, t, k]]] = True
-            found = np.flatnonzero(seen)
+            seen, found = np.zeros(len(x), bool), ()
+            while len(found) < due:
+                for t in range(trees):
+                    seen[order[t, bounds[cut, 0, t, k] : bounds[cut, 1, t, k]]] = True
+                found, cut = np.flatnonzero(seen), cut + 1
             close = x[found] @ q[k]
             if len(found) > 4 * nearest:
                 found = found[np.argpartition(-close, 4 * nearest)[: 4 * nearest]]
@@ -58,7 +61,7 @@ def _search(nearest: int, trees: int, bits: int, reach: float):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, trees: int = 32, bits: int = 16, reach: float = 1.0, block: int = 8192) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, trees: int = 32, bits: int = 16, reach: float = 0.7, block: int = 8192) -> DataFrame:
     """The ``k`` nearest other rows found for each row where ``is_query`` holds: query_id, rank (from 1), vec_id and score (cosine).
 
     ``vectors`` has vec_id (an integer) and embedding; other columns are ignored.  Rows with a null id, or a vector that is null, empty,
@@ -66,8 +69,9 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, trees: int = 32, b
     Equal scores go by vec_id.  Rows that repeat an id count as one.
 
     Each tree hashes a vector to a string of bits, one for each random plane, and keeps a block's strings sorted.  A query
-    starts at its longest common prefix and goes up in all trees at once, until they offer ``reach`` times as many entries
-    as the block has rows; what they offer is compared exactly.  Vectors without clusters need a reach of about 1, clustered ones much less.
+    starts at its longest common prefix and goes up in all trees at once, until they offer a share ``reach`` of the block's rows, each
+    counted once and the query not at all, and no fewer than ``k`` + 1 for each tree; blocks with fewer rows are compared in full.  What
+    the trees offer is compared exactly.  Vectors without clusters need a reach of about 0.7, clustered ones much less.
     Of equal vectors only the ``k`` + 1 smallest ids are indexed, as no other can be among the nearest, and equal queries are searched once.
     """
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
@@ -78,13 +82,12 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, trees: int = 32, b
     rows = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
     asked = vectors.where("asks").select("id", "vector")
     queries = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
-    n = vectors.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = -(-n[0] // block) or 1, -(-n[1] // block) or 1
-    spread = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    size = F.size("vector").alias("size")
-    pairs = rows.select("id", "vector", F.lit(0).alias("is_query"), size, spread(blocks).alias("block"), every(groups).alias("group")).union(
-        queries.select("id", "vector", F.lit(1), size, every(blocks).alias("block"), spread(groups)))
+    pairs = rows.select("id", "vector", F.lit(0).alias("is_query")).union(queries.select("id", "vector", F.lit(1))).withColumn("size", F.size("vector"))
+    parts = lambda kind: F.greatest(F.ceil(F.count_if(F.col("is_query") == kind) / block), F.lit(1)).cast("int")
+    pairs = pairs.join(F.broadcast(pairs.groupBy("size").agg(parts(0).alias("blocks"), parts(1).alias("groups"))), "size")
+    # A row belongs to one block and meets every group of queries; a query belongs to one group and meets every block.
+    deal = lambda kind, n: F.explode(F.when(F.col("is_query") == kind, F.array(F.pmod(F.xxhash64("id"), n).cast("int"))).otherwise(F.sequence(F.lit(0), F.col(n) - 1)))
+    pairs = pairs.withColumn("block", deal(0, "blocks")).withColumn("group", deal(1, "groups")).drop("blocks", "groups")
     found = pairs.groupBy("size", "block", "group").applyInArrow(_search(k + 1, trees, bits, reach), "query long, vec_id long, score double")
     order = lambda by: Window.partitionBy(by).orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(order("query"))).where(F.col("place") <= k + 1)
