@@ -188,6 +188,14 @@ def test_scores_hold_on_documents_they_have_not_seen(spark, data_dir):
         assert (held.predicted == held[label]).mean() > 0.95
 
 
+def test_toxic_documents_are_found_in_every_language(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.1")
+    labels, texts = (spark.read.parquet(os.path.join(tables, f"{t}.parquet")) for t in ("labels", "documents"))
+    held = toxicity.score_document_toxicity(spark, tables).where("held_out").join(labels.where("toxic = 1"), "doc_id").join(texts, "doc_id")
+    found = {r.lang: r.share for r in held.groupBy("lang").agg(F.avg("predicted").alias("share")).collect()}
+    assert len(found) == 4 and min(found.values()) > 0.8
+
+
 def test_derived_records_refer_to_their_source(spark):
     page = "<html><head><title>T &amp; U</title></head><body><script>a('<p>')</script><p title='>'>One &lt; two</p><p>Three</body></html>"
     row = ("<urn:uuid:1>", "http://a.example/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX: y\r\n", page)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import log
+from functools import cache, partial
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,19 @@ def _terms(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in range(4, min(7, len(word)) + 1)]]
 
 
-def label_terms(toxic: list[list[str]], clean: list[list[str]], ratio: float = 20) -> list[str]:
-    """The words and stems that mark toxic documents, the most frequent first.
+def _by_chance(toxic: int, clean: int, share: float) -> float:
+    """How likely it is that of ``toxic`` + ``clean`` documents so many are toxic, when a ``share`` of all is."""
+    n = toxic + clean
+    ways = (lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + (n - k) * log(share) + k * log(1 - share) for k in range(clean + 1))
+    return sum(map(exp, ways))
 
-    Candidates occur ``ratio`` times as often in toxic documents as in others.  The most frequent is taken, and its words no longer
-    count for the rest, for as long as one is in more toxic documents than chance allows and a tenth as frequent as the first.
+
+def label_terms(toxic: list[list[str]], clean: list[list[str]], ratio: float = 20, wrong: float = 0.05) -> list[str]:
+    """The words and stems that mark toxic documents of one language, the most frequent first.
+
+    Candidates occur ``ratio`` times as often in toxic documents as in others.  Each is judged by the documents that hold it: it is known
+    if chance would hardly make so many of them toxic, with a bound that lets a share ``wrong`` of the known terms be there by chance.
+    So rare terms are known too, however frequent others are.  The most frequent is taken first, and its words no longer count for the rest.
     Documents that show a word between the same neighbours count once, so copies add nothing.
     """
     others = Counter(term for text in clean for term in {t for w in set(text) for t in _terms(w)})
@@ -45,22 +54,25 @@ def label_terms(toxic: list[list[str]], clean: list[list[str]], ratio: float = 2
                 if len(toxic) * limit >= others[term] + 0.5:
                     places[term][text[k - 1] if k else "", word, *text[k + 1 : k + 2]] = id(text)
     size = lambda term: len(set(places[term].values()))
-    chance = log(100 * len(places) + 1) / log((len(toxic) + len(clean) + 1) / (len(toxic) + 0.5)) if places else 0
-    counts = {t: n for t in places if (n := size(t)) >= max(2, min(chance, len(toxic) / 4)) and n * limit >= others[t] + 0.5}
-    taken, first = [], 0
+    odds = cache(partial(_by_chance, share=(len(toxic) + 0.5) / (len(toxic) + len(clean) + 1)))
+    counts = {t: n for t in places if (n := size(t)) >= 2 and n * limit >= others[t] + 0.5}
+    ranked = sorted(odds(n, others[t]) for t, n in counts.items())
+    bound = max((p for k, p in enumerate(ranked, 1) if p <= wrong * k / len(places)), default=0)
+    known = lambda t: counts[t] >= 2 and counts[t] * limit >= others[t] + 0.5 and odds(counts[t], others[t]) <= bound
+    counts = {t: n for t, n in counts.items() if known(t)}
+    taken = []
     while counts:
         top = max(counts.values())
         # Of stems about as frequent, the one least used elsewhere, then the longest.
         best = max((t for t in counts if counts[t] >= 0.95 * top), key=lambda t: (-others[t], len(t), t))
-        first = first or counts[best]
-        if counts[best] < max(2, first / 10, min(chance, len(toxic) / 4)):
-            break
         taken.append(best)
         gone = {x[1] for x in places[best]}
         del counts[best]
         for term in [t for t in counts if any(x[1] in gone for x in places[t])]:
             places[term] = {x: d for x, d in places[term].items() if x[1] not in gone}
             counts[term] = size(term)
+            if not known(term):
+                del counts[term]
     return taken
 
 
@@ -183,17 +195,22 @@ def _apply(field: Field):
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
     """Each document's toxicity from 0 to 1 and its toxic spans: rows of doc_id, score and spans (start, end, score; in characters).
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; nulls are ignored); other columns are ignored.  The tagger
-    learns from at most ``most`` toxic and ``most`` other labelled documents, those with the lowest hash of their id.
+    ``docs`` has doc_id, text and, if known, lang; ``labels`` doc_id and toxic (0 or 1; nulls are ignored); other columns are ignored.
+    The tagger learns from at most ``most`` toxic and ``most`` other labelled documents, those with the lowest hash of their id.
+    Toxic terms are sought in each language apart; without a column lang, all texts count as one language.
     Null and empty texts have no spans and a score near 0.
     """
     known = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = (F.xxhash64("doc_id"), "doc_id")
     sample = known.where("toxic = 1").orderBy(*order).limit(most).union(known.where("toxic = 0").orderBy(*order).limit(most))
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text IS NOT NULL").select("text", "toxic").collect()
-    documents = [(_TOKEN.findall(_lower(r.text)), r.toxic == 1) for r in texts]
-    terms = label_terms([w for w, t in documents if t], [w for w, t in documents if not t])
-    field = Field(terms).fit(documents)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    texts = docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(sample), "doc_id").where("text IS NOT NULL").select("text", "toxic", "lang").collect()
+    documents, languages = [], defaultdict(lambda: ([], []))
+    for r in texts:
+        documents.append((_TOKEN.findall(_lower(r.text)), r.toxic == 1))
+        languages[r.lang][r.toxic != 1].append(documents[-1][0])
+    terms = dict.fromkeys(term for _, (toxic, clean) in sorted(languages.items(), key=lambda x: str(x[0])) for term in label_terms(toxic, clean))
+    field = Field(list(terms)).fit(documents)
     return docs.select("doc_id", "text").mapInArrow(
         _apply(field), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int,score:double>>")
 
