@@ -108,6 +108,25 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_texts_that_share_a_passage_never_fill_one_task(spark, monkeypatch):
+    rng, block, plain = random.Random(6), 10, near._compare
+    passage = _words(rng, 60)
+    texts = [passage + " " + _words(rng, 40) for _ in range(300)]  # made up: about 40% in common, so no near copies
+    texts += [t + " end" for t in texts[:20]]
+
+    def bounded(words, percent):
+        run = plain(words, percent)
+
+        def compare(table):
+            assert len(table) <= 6 * block, f"{len(table)} texts in one task"
+            return run(table)
+        return compare
+
+    monkeypatch.setattr(near, "_compare", bounded)
+    got = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=3, percent=85, block=block).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(320)}
+
+
 def test_fingerprints_see_the_edit(docs, rows):
     got = fingerprints.compare_neighbours(docs).collect()
     assert len(got) == len(rows)

@@ -69,6 +69,34 @@ def _describe(words: int, paths: int, depth: int):
     return run
 
 
+def _branch(words: int, paths: int, depth: int):
+    """Sends each set on from the leaf it is in, down as many new paths as led there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = mixed(np.arange(1, paths + 1, dtype=np.uint64))
+        for batch in batches:
+            at = batch.column(2).to_numpy().view(np.uint64)
+            leaves = [_paths(s, mixed(seeds + leaf), depth).view(np.int64) for s, leaf in zip(shingle_sets(batch.column(3), words), at)]
+            rows = np.repeat(np.arange(len(leaves)), paths)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                                              pa.array(np.concatenate(leaves) if leaves else np.zeros(0, np.int64))], ["id", "component", "leaf"])
+    return run
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Cuts leaves (id, component, leaf, parts) into cells of two parts each, so that any two members share one.
+
+    Cells inside one component are left out, and of cells with the same members one stays.
+    """
+    part, parts = F.pmod(F.xxhash64("id"), F.col("parts")), F.col("parts")
+    other = F.explode(F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), part)))
+    rows = rows.withColumn("part", part).withColumn("other", other)
+    rows = rows.withColumn("meets", F.least("part", "other") * parts + F.greatest("part", "other")).select("id", "component", F.col("leaf").alias("loose"), "meets")
+    cells = rows.groupBy("loose", "meets").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                               F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    cells = cells.where("low < high").groupBy("n", "x", "y").agg(F.min(F.struct("loose", "meets")).alias("cell")).select("cell.*")
+    return rows.join(cells, ["loose", "meets"])
+
+
 def _compare(words: int, percent: int):
     """Links inside one group of documents, from exact set sizes; pairs that are already connected are skipped."""
 
@@ -114,9 +142,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     Equal sets form one class.  Each class is sent down random trees: a node picks a hash function, and
     the shingle with the least hash decides the branch, so two sets part with the share of shingles that
     they don't have in common.  As many paths are followed as bring a pair at the threshold together in a
-    leaf with probability ``recall``.  Classes that share leaves form loose groups, and inside these all sets
-    are compared in full.  Groups above ``block`` classes are cut into parts: first neighbouring parts are
-    compared, then what is not yet connected to the group's largest component meets every part.
+    leaf with probability ``recall``.  Classes that share leaves form loose groups.  In groups of up to ``block`` classes
+    all sets are compared in full.  Larger ones can be chains of texts that have little in common: there, neighbouring
+    parts are compared first, which connects large groups of near copies, and then the members of each leaf that are not yet
+    connected.  No task compares more than two parts of about ``block`` sets.  A leaf of more than ``paths`` parts branches on first.
     """
     paths = ceil(log(1 - recall) / log(1 - (percent / 100) ** depth))
     docs = _identified(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
@@ -143,12 +172,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     found = components(links)
     cut = texts.where("parts > 1")
     if not cut.isEmpty():
-        cut = cut.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        counts = cut.groupBy("loose", "component").agg(F.count("*").alias("n"))
-        most = counts.groupBy("loose").agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.count("*").alias("components"))
-        cut = cut.join(most.where("components > 1"), "loose")
-        everywhere = F.when(F.col("component") == F.col("most"), F.array("part")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-        found = components(links.unionByName(compare(cut.withColumn("meets", F.explode(everywhere)))))
+        cut = stored(cut.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "near")
+
+        def sized(rows: DataFrame) -> DataFrame:
+            held = rows.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).alias("parts"))
+            return stored(rows.join(held.where("low < high").select("leaf", "parts"), "leaf").select("id", "component", "leaf", "parts"), "near")
+
+        bodies = texts.select("id", "text")
+        inside = sized(leaves.distinct().join(cut, "id").select("id", "component", "leaf"))
+        large = inside.where(F.col("parts") > paths)
+        if not large.isEmpty():
+            large = large.join(bodies.hint("merge"), "id").select("id", "component", "leaf", "text")
+            large = sized(large.mapInArrow(_branch(words, paths, depth), "id long, component long, leaf long"))
+            inside = inside.where(F.col("parts") <= paths).unionByName(large)
+        found = components(links.unionByName(compare(_cells(inside).join(bodies.hint("merge"), "id"))))
 
     classes = classes.join(found, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     rows = docs.select("row", "doc_id").join(sets.select("row", "n_shingles", "same").distinct(), "row").join(classes, "same", "left")
