@@ -108,6 +108,13 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_one_text_of_each_group_stays_without_clear_ids(spark):
+    text, other = _words(random.Random(8), 200), _words(random.Random(9), 200)
+    rows = [(None, text), (None, text + " a"), (None, text + " b"), (7, other), (7, other + " a"), (None, other), (8, "")]
+    got = near.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in got) == [(0, text[:20]), (7, other[:20]), (8, "")]
+
+
 def test_texts_that_share_a_passage_never_fill_one_task(spark, monkeypatch):
     rng, block, plain = random.Random(6), 10, near._compare
     passage = _words(rng, 60)

@@ -135,8 +135,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     """Groups of documents linked by similar shingle sets: the size of the intersection is ``percent`` % of the union's, or more.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored.  Returns doc_id, n_shingles,
-    component_id (the smallest doc_id reachable over links), kept (that document), and row, a key of doc_id
-    and text.  A text without words links with nothing.  A row without a doc_id links like any other, and
+    component_id (the smallest doc_id reachable over links), kept (that document), row, a key of doc_id
+    and text, and component, a key of the group.  A text without words links with nothing.  A row without a doc_id links like any other, and
     is kept only if none in its group has one.  Rows that repeat a doc_id are separate documents.
 
     Equal sets form one class.  Each class is sent down random trees: a node picks a hash function, and
@@ -192,12 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     rows = rows.withColumn("component", F.coalesce("component", "row"))
     first = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
-    return rows.join(first, "component").select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "row")
+    return rows.join(first, "component").select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "row", "component")
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, each once, with all their columns."""
-    kept = near_duplicates(docs, **settings).where("kept").select("row").distinct()
+    """One row of ``docs`` for each group of near duplicates, with all its columns: that of the smallest doc_id, nulls last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
+    kept = near_duplicates(docs, **settings).groupBy("component").agg(first.alias("first")).select("first.row")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     docs = docs.select(F.struct(*columns).alias("all"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"))
     return docs.join(kept.hint("merge"), "row").dropDuplicates(["row"]).select("all.*")
@@ -205,4 +206,4 @@ def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their near-duplicate groups: 3-word shingles, 85% in common."""
-    return near_duplicates(read(spark, tables_dir, "documents"), words=3, percent=85).drop("row")
+    return near_duplicates(read(spark, tables_dir, "documents"), words=3, percent=85).drop("row", "component")
