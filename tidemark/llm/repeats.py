@@ -142,10 +142,10 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
     without the characters that a cut went through).  Texts are UTF-8 and null
     is empty.  Matches never cross texts; a match may overlap its copy, and all are judged on the input.
 
-    Windows are sorted by one digit at a time, and each pass keeps only those that still have an equal:
+    Nothing is ordered: windows are grouped by hashes in two passes, and each keeps only those that still have an equal:
 
-    1. by a digit of three quarters of the window, chosen by content, so that only about one position in
-       fifty is sorted.  Where a copy has the same surroundings too, every window around it is repeated;
+    1. by a string (the digit) of three quarters of the window, chosen by content, so that only about one position in
+       fifty is filed.  Where a copy has the same surroundings too, every window around it is repeated;
     2. where surroundings differ, by the whole window, taken from one text for each kind of surroundings.
 
     The first pass counts its digits partly before the shuffle.  The second sends each window once, as three
