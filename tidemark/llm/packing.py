@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
@@ -23,22 +23,40 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The token between texts.  It takes the id after the last one of the file, also where a text spells it out.
 BREAK = "<|endoftext|>"
 
+#: White space of this length is encoded apart, as matching it with ``SPLIT`` can need more memory than the tokenizer allows.
+LONG_GAP = 10_000
+
 
 class Vocabulary:
     """A byte-level BPE tokenizer from a file with a line for each token, its bytes in base 64 and its id, and from ``BREAK``."""
 
     def __init__(self, path: str) -> None:
+        import regex
         import tiktoken
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         last = max(ranks.values()) + 1
-        self.encode = partial(tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={BREAK: last}).encode, allowed_special="all")
+        by_words = lambda pattern: tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={BREAK: last})
+        self._encode = partial(by_words(SPLIT).encode, allowed_special="all")
+        self._whole = by_words(r"[\s\S]+").encode_ordinary
+        self._gaps = regex.compile(rf"\s{{{LONG_GAP},}}+")
         #: For each id, whether its token closes a sentence, a line or a text.
         self.ends = np.zeros(last + 1, bool)
         self.ends[last] = True
         self.ends[[i for t, i in ranks.items() if t.rstrip(b"\"')]*")[-1:] in (b".", b"!", b"?") or b"\n" in t]] = True
 
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_GAP:
+            return self._encode(text)
+        ids, start = [], 0
+        for gap in self._gaps.finditer(text):
+            # The last white-space sign before a word is split off with the word.
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(BREAK, gap.end()))
+            ids += self._encode(text[start : gap.start()]) + self._whole(text[gap.start() : end])
+            start = end
+        return ids + self._encode(text[start:])
+
 
 @cache
 def vocabulary(path: str) -> Vocabulary:
@@ -86,7 +104,7 @@ def _places(ids: np.ndarray, ends: np.ndarray, doc_ends: np.ndarray, length: int
     return np.concatenate([[0], places + 1]), np.concatenate([[0.0], costs])
 
 
-def _pack(path: str, length: int, close: int, sentence: float, word: float, segment: int) -> Callable:
+def _pack(path: str, length: int, close: int, sentence: float, word: float, segment: int, apart: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -110,33 +128,47 @@ def _pack(path: str, length: int, close: int, sentence: float, word: float, segm
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequence += len(cuts)
 
-        keys, docs, held = [], [], 0
+        def flush_all(keys: list, docs: list, starts: list) -> Iterator[pa.RecordBatch]:
+            """A stretch in one piece or, if copies are kept apart, the first copy of each text, then the second ones, and so on."""
+            copies, passes = Counter(), defaultdict(lambda: ([], []))
+            for key, ids, start in zip(keys, docs, starts):
+                name = start if key is None else key
+                for column, value in zip(passes[copies[name]], (key, ids)):
+                    column.append(value)
+                copies[name] += apart
+            for part in passes.values():
+                yield from flush(*part)
+
+        keys, docs, starts, held = [], [], [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 docs.append(np.array([*words.encode(text or ""), close], "<u4"))
                 keys.append(key)
+                starts.append((text or "")[:32])
                 held += len(docs[-1])
                 if held >= segment:
-                    yield from flush(keys, docs)
-                    keys, docs, held = [], [], 0
-        if docs:
-            yield from flush(keys, docs)
+                    yield from flush_all(keys, docs, starts)
+                    keys, docs, starts, held = [], [], [], 0
+        yield from flush_all(keys, docs, starts)
     return run
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 2048, close: int = 1, sentence: float = 16, word: float = 64, segment: int = 1_000_000) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = 2048, close: int = 1, sentence: float = 16, word: float = 64, segment: int = 1_000_000,
+         copies_apart: bool = False) -> DataFrame:
     """Cuts documents, in order of doc_id, into pieces that fill sequences of at most ``length`` tokens.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored, a null text is empty.  ``tokenizer`` is the path of
     a byte-level BPE vocabulary that every executor can read (see ``Vocabulary``).  Each document ends with the id ``close``.  A sequence
     may end after a document at no cost, after a sentence at the price of ``sentence`` padding tokens, and inside
     a long sentence at that of ``word``.  Of all ways to cut about ``segment`` tokens, the cheapest is taken; only the last
-    sequence of such a stretch can be short.  Returns a row per piece: doc_id, start, length, ids (little-endian
+    sequence of such a stretch can be short.  With ``copies_apart``, no sequence holds two texts with the same doc_id (without one, with the same
+    beginning), at the price of more short sequences where ids repeat often.  Returns a row per piece: doc_id, start, length, ids (little-endian
     32-bit numbers), doc_tokens, sequence_id and offset.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
-        _pack(tokenizer, length, close, sentence, word, segment),
+    # The hash spreads rows without an id, or with one that many share.
+    return docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text").mapInArrow(
+        _pack(tokenizer, length, close, sentence, word, segment, copies_apart),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

@@ -176,8 +176,8 @@ def remove_repeats(docs: DataFrame, window: int = 400, as_text: bool = False) ->
 
 
 def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without their repeated 400-byte strings."""
+    """All documents without their repeated 400-byte strings: digests of what is left, and its text, where a cut character shows as U+FFFD."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select(
         "row.doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
