@@ -52,8 +52,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the texts into sequences of 2048 tokens; TOKENIZER_DIR names the folder of the vocabulary."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Packs the texts into sequences of 2048 tokens, repeated documents in different ones; TOKENIZER_DIR names the folder of the vocabulary."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), copies_apart=True)
 
 
 STAGES = [
