@@ -63,6 +63,12 @@ def _taken():
     return (F.col("passes") * F.col("size") + F.coalesce(part, F.lit(0))).cast("long")
 
 
+def _planned(rows: DataFrame, plan: DataFrame, most: int = 100_000) -> DataFrame:
+    """Gives each row its source's shares.  Their table goes to every task whole, so texts stay where they are, unless there are over ``most`` sources."""
+    plan = stored(plan, "mix-shares")
+    return rows.join(F.broadcast(plan) if plan.count() <= most else plan, "origin")
+
+
 def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """How many words a weighted mix of sources takes from each document.
 
@@ -72,7 +78,7 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: float = 2.
     not taken; a null source is a source of its own; an empty table gives an empty result.
     """
     sizes = stored(docs.select("doc_id", "source", *[c.alias(n) for n, c in _sized(docs, seed).items()]), "mix")
-    return sizes.join(shares(sizes, weights, share, most), "origin").select(
+    return _planned(sizes, shares(sizes, weights, share, most)).select(
         "doc_id", "source", "size", "source_size", "target", _taken().alias("taken"))
 
 
@@ -82,10 +88,10 @@ def mixed_texts(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: fl
     Keeps the columns of ``docs``; ``n_chars``, if present, follows the text.  Documents that the mix does not take are gone.
     """
     columns = docs.columns
-    row = F.struct(*[F.col(c) for c in columns]).alias("row")
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
     sized = docs.select(row, *[c.alias(n) for n, c in _sized(docs, seed).items()])
     plan = shares(stored(sized.select("origin", "key", "size"), "mix"), weights, share, most)
-    taken = sized.join(plan, "origin").withColumn("taken", _taken()).where("taken > 0")
+    taken = _planned(sized, plan).withColumn("taken", _taken()).where("taken > 0")
     words = F.explode(F.transform(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")),
                                   lambda i: F.least(F.col("size"), F.col("taken") - (i - 1) * F.col("size"))))
     out = taken.select("row", "size", words.alias("words"))

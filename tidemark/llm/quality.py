@@ -117,12 +117,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
     """Each document's quality from 0 to 1: rows of doc_id and score.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1; nulls are ignored); other columns are ignored.
-    Rules are fitted on the statistics of at most ``most`` labelled documents, those with the lowest hash of their id.
+    Rules are fitted on the statistics of about ``most`` labelled documents at most, those with the lowest hashes of their ids; an id counts once.
     Null and empty texts get a score like any other.
     """
     measured = stored(statistics(docs), "quality")
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    sample = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toPandas()
+    # A bound on the hash lets each task choose its rows alone, so what reaches the driver doesn't grow with the number of tasks.
+    bound = -(2**63) + min(2**64 - 1, 2**64 * most // max(known.count(), 1))
+    chosen = measured.join(known.where(F.xxhash64("doc_id") <= bound), "doc_id").groupBy("doc_id").agg(F.min(F.struct(*STATISTICS, "quality")).alias("row"))
+    sample = chosen.select("doc_id", "row.*").toPandas().sort_values("doc_id")
     return measured.select("doc_id", as_column(*fit(sample[list(STATISTICS)].to_numpy(float), sample["quality"].to_numpy(int))).alias("score"))
 
 
