@@ -73,6 +73,11 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def interval(every_s: int | None) -> dict | None:
+    """The trigger of a live run that looks for new input every so many seconds; without a number, the default one."""
+    return {"processingTime": f"{every_s} seconds"} if every_s else None
+
+
 def finish(query: StreamingQuery, wait: bool = True) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input; failures are raised, not swallowed."""
     if wait:
