@@ -140,3 +140,17 @@ def staleness(source: DataFrame, replica: DataFrame) -> DataFrame:
         F.max("_lag").alias("max_lag_ms"),
         F.avg("_lag").alias("avg_lag_ms"),
     )
+
+
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def column_catalog(cells: DataFrame) -> DataFrame:
+    """(family, qualifier, cells, distinct_values, numeric_values, last_ts_ms) of each column that a live cell has.
+
+    Equal values are merged first, so a column with very many cells is spread over its values.
+    """
+    values = cells.groupBy("family", "qualifier", "value").agg(F.count("*").alias("n"), F.max("ts_ms").alias("last"))
+    return values.groupBy("family", "qualifier").agg(
+        F.sum("n").alias("cells"), F.count("*").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.col("value").rlike(PLAIN_NUMBER), F.col("n"))), F.lit(0)).alias("numeric_values"), F.max("last").alias("last_ts_ms"))

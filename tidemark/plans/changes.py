@@ -18,7 +18,7 @@ from tidemark.functions.encode import UPDATE_PREFIX
 from tidemark.functions.messages import message_pieces, parse_piece
 from tidemark.functions.tokens import tokens
 from tidemark.operators import changes as ch
-from tidemark.operators import preview
+from tidemark.operators import phases, preview
 from tidemark.operators.windows import floor_to, micros
 from tidemark.plans.detector import detect
 from tidemark.session import run_dir
@@ -274,3 +274,8 @@ def delivery_lag(spark: SparkSession, tables_dir: str, interval_s: int = 60) ->
         F.percentile_approx("lag", 0.5).alias("p50_lag_ms"),
         F.percentile_approx("lag", 0.99).alias("p99_lag_ms"),
     ).select(F.timestamp_micros("_start").alias("batch_start"), "cells", "stale_cells", "max_lag_ms", "p50_lag_ms", "p99_lag_ms")
+
+
+def row_activity_phases(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> DataFrame:
+    """(row_key, started_at, ended_at, changes, deletes): each row's phases of activity, separated by quiet times."""
+    return phases.activity_phases(read_changes(spark, tables_dir), gap_s)

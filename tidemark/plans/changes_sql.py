@@ -147,3 +147,14 @@ SELECT make_timestamp((epoch_us(logged_at) // 60000000) * 60000000) AS batch_sta
        max(epoch_us(logged_at) // 1000 - ts_ms) AS max_lag_ms
 FROM c GROUP BY 1
 """
+
+ROW_ACTIVITY_PHASES_SQL = """
+WITH msgs AS (SELECT DISTINCT * FROM mutations WHERE row_key IS NOT NULL AND (
+       (op = 'update' AND len(cells) > 0 AND len(list_filter(cells, lambda c: c IS NULL OR c.family IS NULL OR c.qualifier IS NULL OR c.value IS NULL OR c.ts_ms IS NULL)) = 0)
+       OR op = 'delete_row' OR (op = 'delete_family' AND family IS NOT NULL) OR (op = 'delete_column' AND family IS NOT NULL AND qualifier IS NOT NULL))),
+gaps AS (SELECT row_key, op, seq, logged_at,
+         coalesce(logged_at - lag(logged_at) OVER (PARTITION BY row_key ORDER BY logged_at, seq) >= INTERVAL 30 MINUTE, true) AS starts FROM msgs),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY row_key ORDER BY logged_at, seq) AS phase FROM gaps)
+SELECT row_key, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS changes, count(*) FILTER (WHERE op <> 'update') AS deletes
+FROM numbered GROUP BY row_key, phase
+"""

@@ -7,13 +7,15 @@ cell by cell, by row and by family.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.messages import parse_piece
 from tidemark.operators import changes as ch
-from tidemark.operators import history
+from tidemark.operators import history, repair
 from tidemark.operators import replica as rp
 from tidemark.operators.selection import distinct_quantile
 from tidemark.plans.changes import split_messages
@@ -131,3 +133,26 @@ def replica_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(family, cells, behind, ahead, max_lag_ms, avg_lag_ms): how far differing replica cells lag the feed."""
     source = applied(read_changes(spark, tables_dir))
     return rp.staleness(source, rp.replica_state(read_replica_cells(spark, tables_dir)))
+
+
+def repair_replica(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ranges: int = 256) -> DataFrame:
+    """(op, row_key, family, qualifier, cells): the change messages that bring the replica to the state the feed implies.
+
+    Writes ``ranges``, the key ranges that differ, and ``messages`` under ``out_dir``.  Only those ranges are compared cell by cell.
+    """
+    root = out_dir or run_dir(spark, "repair_replica")
+    changes = read_changes(spark, tables_dir)
+    source, replica = applied(changes), rp.replica_state(read_replica_cells(spark, tables_dir))
+    starts = repair.range_starts(changes, ranges)
+    report = os.path.join(root, "ranges")
+    repair.differing_ranges(source, replica, starts).write.mode("errorifexists").parquet(report)
+    differ = [r["range"] for r in spark.read.parquet(report).select("range").collect()]
+    messages = repair.repair_messages(*(repair.in_ranges(side, starts, differ) for side in (source, replica)))
+    path = os.path.join(root, "messages")
+    messages.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(family, qualifier, cells, distinct_values, numeric_values, last_ts_ms): the columns that live cells have, and how they are filled."""
+    return rp.column_catalog(applied(read_changes(spark, tables_dir)))

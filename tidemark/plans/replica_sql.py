@@ -139,3 +139,21 @@ kept AS (
 SELECT m.seq, m.op, m.row_key, m.family, m.qualifier, k.cells, m.logged_at
 FROM (SELECT DISTINCT seq, op, row_key, family, qualifier, logged_at FROM mutations) m JOIN kept k USING (seq)
 """
+
+REPAIR_REPLICA_SQL = "WITH " + COMPARED_CTES + """,
+full_rows AS (SELECT c.*, s.ts_ms, count(source_value) OVER (PARTITION BY c.row_key) AS in_row, count(source_value) OVER (PARTITION BY c.row_key, c.family) AS in_family
+              FROM cmp c LEFT JOIN src s ON s.row_key = c.row_key AND s.family = c.family AND s.qualifier = c.qualifier)
+SELECT 'update' AS op, row_key, NULL AS family, NULL AS qualifier,
+       list(struct_pack(family := family, qualifier := qualifier, value := source_value, ts_ms := ts_ms) ORDER BY family, qualifier) AS cells
+FROM full_rows WHERE status IN ('missing', 'different') GROUP BY row_key
+UNION ALL
+SELECT DISTINCT CASE WHEN in_row = 0 THEN 'delete_row' WHEN in_family = 0 THEN 'delete_family' ELSE 'delete_column' END, row_key,
+       CASE WHEN in_row > 0 THEN family END, CASE WHEN in_family > 0 THEN qualifier END, NULL
+FROM full_rows WHERE status = 'extra'
+"""
+
+COLUMN_CATALOG_SQL = "WITH " + SOURCE_CTES + """
+SELECT family, qualifier, count(*) AS cells, count(DISTINCT value) AS distinct_values,
+       count(*) FILTER (WHERE regexp_full_match(value, '-?[0-9]+(\\.[0-9]+)?')) AS numeric_values, max(ts_ms) AS last_ts_ms
+FROM src GROUP BY family, qualifier
+"""
