@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import changes, detector, late, replica
+from tidemark.plans import changes, detector, late, rates, replica
 from tidemark.streaming import jobs, text_logs
 
-MODULES = (detector, changes, replica, late, jobs, text_logs)
+MODULES = (detector, changes, replica, late, rates, jobs, text_logs)
 
 
 def find_job(name: str):
