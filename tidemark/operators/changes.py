@@ -82,16 +82,16 @@ def flatten_cells(changes: DataFrame) -> DataFrame:
     )
 
 
-def writes(changes: DataFrame) -> DataFrame:
-    """(row_key, family, qualifier, value, ts_ms, seq, pos): cells of updates that can be applied.
+def writes(changes: DataFrame, *more: str) -> DataFrame:
+    """(row_key, family, qualifier, value, ts_ms, seq, pos): cells of updates that can be applied, and ``more`` columns of their messages.
 
     Copies are kept: they repeat the same write, which changes no maximum.
     """
     updates = changes.where((F.col("op") == "update") & F.col("row_key").isNotNull() & F.col("cells").isNotNull())
-    cells = updates.select("seq", "row_key", F.posexplode("cells").alias("pos", "cell"))
+    cells = updates.select("seq", "row_key", *more, F.posexplode("cells").alias("pos", "cell"))
     return cells.where(~cell_has_null(F.col("cell"))).select(
         "row_key", F.col("cell.family").alias("family"), F.col("cell.qualifier").alias("qualifier"),
-        F.col("cell.value").alias("value"), F.col("cell.ts_ms").alias("ts_ms"), "seq", F.col("pos").cast("int").alias("pos"),
+        F.col("cell.value").alias("value"), F.col("cell.ts_ms").alias("ts_ms"), "seq", F.col("pos").cast("int").alias("pos"), *more,
     )
 
 
@@ -104,8 +104,8 @@ def writes_timed(changes: DataFrame) -> DataFrame:
     )
 
 
-def tombstones(changes: DataFrame) -> DataFrame:
-    """(op, row_key, family, qualifier, seq) of deletes that name every part their scope needs.
+def tombstones(changes: DataFrame, *more: str) -> DataFrame:
+    """(op, row_key, family, qualifier, seq) of deletes that name every part their scope needs, and ``more`` columns of their messages.
 
     ``family`` is null for row deletes and ``qualifier`` null unless a column delete.
     """
@@ -120,7 +120,7 @@ def tombstones(changes: DataFrame) -> DataFrame:
         "op", "row_key",
         F.when(op != "delete_row", F.col("family")).alias("family"),
         F.when(op == "delete_column", F.col("qualifier")).alias("qualifier"),
-        "seq",
+        "seq", *more,
     )
 
 

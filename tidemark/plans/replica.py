@@ -17,6 +17,7 @@ from tidemark.functions.messages import parse_piece
 from tidemark.operators import changes as ch
 from tidemark.operators import history, repair
 from tidemark.operators import replica as rp
+from tidemark.operators.as_of import cells_in_force
 from tidemark.operators.selection import distinct_quantile
 from tidemark.plans.changes import split_messages
 from tidemark.session import run_dir
@@ -156,3 +157,16 @@ def repair_replica(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(family, qualifier, cells, distinct_values, numeric_values, last_ts_ms): the columns that live cells have, and how they are filled."""
     return rp.column_catalog(applied(read_changes(spark, tables_dir)))
+
+
+def values_at_arrival(spark: SparkSession, tables_dir: str, bucket_s: int = 300) -> DataFrame:
+    """(ts, row_key, family, qualifier, value, known_value, known_seq): each received write with what its cell held when the line arrived.
+
+    Writes come from the text feed, what was known from the messages of the change feed that had been delivered by then.
+    """
+    pieces = split_messages(read_lines(spark, tables_dir))
+    updates = pieces.select("ts", parse_piece("message").alias("m")).where("m.op = 'update'").select("ts", "m.row_key", F.explode("m.cells").alias("c"))
+    received = updates.select("row_key", "c.family", "c.qualifier", "c.value", F.col("ts").alias("at"))
+    changes = read_changes(spark, tables_dir).withColumnRenamed("logged_at", "at")
+    known = cells_in_force(received, ch.writes(changes, "at"), ch.tombstones(changes, "at"), bucket_s)
+    return known.select(F.col("at").alias("ts"), *rp.CELL_KEY, "value", "known_value", "known_seq")

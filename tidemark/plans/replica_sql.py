@@ -1,5 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the replica jobs, over views ``mutations`` and ``replica_cells``."""
 
+from tidemark.plans.changes_sql import SPLIT_FUSED_MESSAGES_SQL
+
 # Smallest seq with at least 95% of the distinct seq values at or below it.
 AS_OF_CTE = """
 cut_point AS (SELECT min(seq) AS a
@@ -157,3 +159,27 @@ SELECT family, qualifier, count(*) AS cells, count(DISTINCT value) AS distinct_v
        count(*) FILTER (WHERE regexp_full_match(value, '-?[0-9]+(\\.[0-9]+)?')) AS numeric_values, max(ts_ms) AS last_ts_ms
 FROM src GROUP BY family, qualifier
 """
+
+# Received writes are cut from the text of update messages; then each is looked up among what had been delivered by its time.
+VALUES_AT_ARRIVAL_SQL = "WITH pieces AS (" + SPLIT_FUSED_MESSAGES_SQL + r"""),
+upd AS (SELECT row_number() OVER () AS id, ts, message, regexp_extract(message, '(?s)^update:=\|Key:(.*?)\|Family:', 1) AS row_key FROM pieces WHERE starts_with(message, 'update:=|')),
+cell_texts AS (SELECT id, ts, row_key, unnest(regexp_extract_all(message, '(?s)Key:.*?\|Family:.*?\|Qualifier:.*?\|Value:.*?\|Timestamp:-?[0-9]+\|')) AS c FROM upd),
+received AS (
+  SELECT row_number() OVER () AS id, ts, row_key, regexp_extract(c, '(?s)^Key:.*?\|Family:(.*?)\|Qualifier:', 1) AS family,
+         regexp_extract(c, '(?s)^Key:.*?\|Family:.*?\|Qualifier:(.*?)\|Value:', 1) AS qualifier,
+         regexp_extract(c, '(?s)^Key:.*?\|Family:.*?\|Qualifier:.*?\|Value:(.*?)\|Timestamp:-?[0-9]+\|', 1) AS value FROM cell_texts),
+writes AS (SELECT row_key, c.family AS family, c.qualifier AS qualifier, c.value AS value, c.ts_ms AS ts_ms, seq, pos, logged_at
+           FROM (SELECT seq, logged_at, row_key, unnest(cells) AS c, unnest(generate_series(0, len(cells) - 1)) AS pos
+                 FROM mutations WHERE op = 'update' AND row_key IS NOT NULL AND cells IS NOT NULL)
+           WHERE c.family IS NOT NULL AND c.qualifier IS NOT NULL AND c.value IS NOT NULL AND c.ts_ms IS NOT NULL),
+known AS (
+  SELECT r.id, arg_max(w.value, (w.seq, w.ts_ms, w.pos, w.value)) AS value, max(w.seq) AS seq
+  FROM received r JOIN writes w ON w.row_key = r.row_key AND w.family = r.family AND w.qualifier = r.qualifier AND w.logged_at <= r.ts GROUP BY r.id),
+gone AS (
+  SELECT r.id, max(t.seq) AS seq FROM received r JOIN mutations t ON t.row_key = r.row_key AND t.logged_at <= r.ts
+    AND (t.op = 'delete_row' OR (t.op = 'delete_family' AND t.family = r.family) OR (t.op = 'delete_column' AND t.family = r.family AND t.qualifier = r.qualifier))
+  GROUP BY r.id)
+SELECT r.ts, r.row_key, r.family, r.qualifier, r.value, CASE WHEN coalesce(g.seq, -1) < k.seq THEN k.value END AS known_value,
+       CASE WHEN coalesce(g.seq, -1) < k.seq THEN k.seq END AS known_seq
+FROM received r LEFT JOIN known k USING (id) LEFT JOIN gone g USING (id)
+"""
