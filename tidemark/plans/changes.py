@@ -114,9 +114,12 @@ def export(changes: DataFrame, out_dir: str, batch_id: int | None = None) -> dic
     return paths
 
 
-def change_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """(seq, line): the parquet feed written by exporting the whole change feed, read back."""
-    paths = export(read_changes(spark, tables_dir), out_dir or run_dir(spark, "change_export"))
+def change_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """(seq, line): the parquet feed written by exporting the whole change feed, read back.
+
+    Each run adds a batch under ``out_dir``; one with a ``batch_id`` that is already there adds nothing, so a failed run can be repeated.
+    """
+    paths = export(read_changes(spark, tables_dir), out_dir or run_dir(spark, "change_export"), batch_id)
     return read_feed(spark, paths["feed"])
 
 
@@ -127,11 +130,14 @@ def quarantine_changes(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
-def change_log_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """(seq, line): encoded messages appended to the text log and the parquet feed, the feed read back."""
+def change_log_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """(seq, line): encoded messages appended to the text log and the parquet feed, the feed read back.
+
+    A run with a ``batch_id`` that is already under ``out_dir`` adds nothing, so a failed run can be repeated.
+    """
     root = out_dir or run_dir(spark, "change_log_sink")
     log = ch.encoded(read_changes(spark, tables_dir)).select("seq", "line")
-    write_change_log(log, os.path.join(root, "log"), os.path.join(root, "feed"))
+    write_change_log(log, os.path.join(root, "log"), os.path.join(root, "feed"), batch_id)
     return read_feed(spark, os.path.join(root, "feed"))
 
 

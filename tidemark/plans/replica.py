@@ -22,7 +22,7 @@ from tidemark.operators.selection import distinct_quantile
 from tidemark.plans.changes import split_messages
 from tidemark.session import run_dir
 from tidemark.sources import schemas
-from tidemark.sources.commits import batch_ids, batch_path, write_once
+from tidemark.sources.commits import batch_ids, batch_path, committed, write_once
 from tidemark.sources.tables import read_changes, read_lines, read_replica_cells
 
 LAG_FRACTION = 0.95  # a lagging replica has applied this share of the distinct messages
@@ -86,19 +86,28 @@ MERGED = T.StructType(
     [T.StructField(c, T.StringType()) for c in (*rp.CELL_KEY, "value")] + [T.StructField("ts_ms", T.LongType()), T.StructField("seq", T.LongType())]
 )
 
+DELETES = T.StructType([T.StructField(c, T.StringType()) for c in ("op", *rp.CELL_KEY)] + [T.StructField("seq", T.LongType())])
+
 
 def merge_changes_into_replica(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(row_key, family, qualifier, value, ts_ms, seq): the replica with the feed merged in, written and read back.
 
     Each run adds a version of the table under ``out_dir``, merged from the newest one there; the first starts
-    from the replica scan.  Running it again on the same feed changes nothing.
+    from the replica scan.  Running it again on the same feed changes nothing.  The newest delete of each scope is kept
+    beside the table, so an older write that comes with a later feed stays deleted.
     """
     root = out_dir or run_dir(spark, "merge_changes_into_replica")
     versions = batch_ids(spark, root)
     base = spark.read.schema(MERGED).parquet(batch_path(root, versions[-1])) if versions else read_replica_cells(spark, tables_dir)
     changes = read_changes(spark, tables_dir)
-    merged = batch_path(root, versions[-1] + 1 if versions else 0)
-    write_once(rp.merge_into(base, ch.writes(changes), ch.tombstones(changes)), merged)
+    deletes = os.path.join(root, "deletes")
+    # A number of its own also after a run that stopped between the two tables.
+    version = max([*versions, *batch_ids(spark, deletes)], default=-1) + 1
+    merged, scopes = batch_path(root, version), ch.tombstones(changes)
+    if versions and committed(spark, batch_path(deletes, versions[-1])):
+        scopes = scopes.unionByName(spark.read.schema(DELETES).parquet(batch_path(deletes, versions[-1])))
+    write_once(scopes.groupBy("op", *rp.CELL_KEY).agg(F.max("seq").alias("seq")), batch_path(deletes, version))
+    write_once(rp.merge_into(base, ch.writes(changes), spark.read.schema(DELETES).parquet(batch_path(deletes, version))), merged)
     return spark.read.schema(MERGED).parquet(merged)
 
 
