@@ -37,6 +37,32 @@ def _by_chance(toxic: int, clean: int, share: float) -> float:
     return sum(map(exp, ways))
 
 
+def vocabulary_groups(texts: list[list[str]], words: int = 300, groups: int = 9, rounds: int = 15, alike: float = 0.75, least: float = 0.02) -> list[int]:
+    """Groups texts, given as words, by how often they use the most common words of all: in effect, by language.
+
+    Each starting centre is the text least like the earlier ones, and texts move to their nearest centre until ``rounds`` are over.  Centres that are
+    ``alike`` count as one, and those with fewer than a share ``least`` of the texts give them to the others.
+    """
+    common = {w: k for k, (w, _) in enumerate(Counter(w for text in texts for w in set(text)).most_common(words))}
+    x = np.zeros((len(texts), len(common) + 1))
+    for row, text in zip(x, texts):
+        np.add.at(row, [common.get(w, -1) for w in text], 1)
+    x = np.sqrt(x[:, :-1])
+    unit = lambda v: v / np.maximum(np.linalg.norm(v, axis=-1, keepdims=True), 1e-9)
+    known, x = (x > 0).sum(1) >= 3, unit(x)
+    centres = unit(x.sum(0))[None]
+    while len(centres) < groups and known.any():
+        centres = np.vstack([centres, x[known][np.argmin((x[known] @ centres.T).max(1))]])
+    for _ in range(rounds):
+        near = np.argmax(x @ centres.T, 1)
+        centres = np.array([unit(x[near == k].sum(0)) if (near == k).any() else c for k, c in enumerate(centres)])
+    sizes, kept = np.bincount(np.argmax(x @ centres.T, 1), minlength=len(centres)), []
+    for k in np.argsort(-sizes, kind="stable"):
+        if not kept or sizes[k] >= least * len(texts) and (centres[kept] @ centres[k]).max() < alike:
+            kept.append(k)
+    return np.argmax(x @ centres[kept].T, 1).tolist()
+
+
 def label_terms(toxic: list[list[str]], clean: list[list[str]], ratio: float = 20, wrong: float = 0.05) -> list[str]:
     """The words and stems that mark toxic documents of one language, the most frequent first.
 
@@ -192,24 +218,23 @@ def _apply(field: Field):
     return run
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000, longest: int = 50_000) -> DataFrame:
     """Each document's toxicity from 0 to 1 and its toxic spans: rows of doc_id, score and spans (start, end, score; in characters).
 
-    ``docs`` has doc_id, text and, if known, lang; ``labels`` doc_id and toxic (0 or 1; nulls are ignored); other columns are ignored.
-    The tagger learns from at most ``most`` toxic and ``most`` other labelled documents, those with the lowest hash of their id.
-    Toxic terms are sought in each language apart; without a column lang, all texts count as one language.
-    Null and empty texts have no spans and a score near 0.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; nulls are ignored); other columns are ignored.
+    The tagger learns from at most ``most`` toxic and ``most`` other labelled documents, those with the lowest hash of their id, without
+    texts of over ``longest`` characters.  Toxic terms are sought in each language apart, as far as the words of these texts tell it.
+    Null and empty texts have no spans and a score near 0; every row is scored, also if ids or texts repeat.
     """
     known = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = (F.xxhash64("doc_id"), "doc_id")
     sample = known.where("toxic = 1").orderBy(*order).limit(most).union(known.where("toxic = 0").orderBy(*order).limit(most))
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(sample), "doc_id").where("text IS NOT NULL").select("text", "toxic", "lang").collect()
-    documents, languages = [], defaultdict(lambda: ([], []))
-    for r in texts:
-        documents.append((_TOKEN.findall(_lower(r.text)), r.toxic == 1))
-        languages[r.lang][r.toxic != 1].append(documents[-1][0])
-    terms = dict.fromkeys(term for _, (toxic, clean) in sorted(languages.items(), key=lambda x: str(x[0])) for term in label_terms(toxic, clean))
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "toxic")).alias("row"))
+    documents = [(_TOKEN.findall(_lower(r.text)), r.toxic == 1) for r in texts.select("doc_id", "row.*").orderBy("doc_id").collect()]
+    languages = defaultdict(lambda: ([], []))
+    for (words, toxic), language in zip(documents, vocabulary_groups([words for words, _ in documents]) if documents else []):
+        languages[language][not toxic].append(words)
+    terms = dict.fromkeys(term for _, (toxic, clean) in sorted(languages.items()) for term in label_terms(toxic, clean))
     field = Field(list(terms)).fit(documents)
     return docs.select("doc_id", "text").mapInArrow(
         _apply(field), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, spans array<struct<start:int,end:int,score:double>>")
@@ -220,4 +245,4 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read(spark, tables_dir, "labels").where(~held_out)
     scores = score_toxicity(read(spark, tables_dir, "documents"), labels)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
