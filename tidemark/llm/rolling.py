@@ -58,7 +58,7 @@ class Prefixes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
-def chunks(texts: pa.Array, most: int = 2_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def chunks(texts: pa.Array, most: int = 1_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Whole texts in runs of about ``most`` bytes: first row, end row, their bytes, and each text's offsets there.
 
     A null text is empty.  A text longer than ``most`` is a run of its own.
