@@ -172,14 +172,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     found = components(links)
     cut = texts.where("parts > 1")
     if not cut.isEmpty():
-        cut = stored(cut.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "near")
+        cut = stored(cut.join(found, "id", "left").select("id", "loose", F.coalesce("component", "id").alias("component")), "near")
+        # Only leaves with a member outside its loose group's largest component can still hold unconnected members.
+        sizes = cut.groupBy("loose", "component").agg(F.count("*").alias("n")).groupBy("loose").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+        astray = cut.join(sizes, "loose").where("component <> main").select("id")
+        astray = stored(leaves.join(astray, "id").select("leaf").distinct(), "near")
 
         def sized(rows: DataFrame) -> DataFrame:
             held = rows.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).alias("parts"))
             return stored(rows.join(held.where("low < high").select("leaf", "parts"), "leaf").select("id", "component", "leaf", "parts"), "near")
 
         bodies = texts.select("id", "text")
-        inside = sized(leaves.distinct().join(cut, "id").select("id", "component", "leaf"))
+        inside = sized(leaves.join(astray, "leaf", "left_semi").distinct().join(cut, "id").select("id", "component", "leaf"))
         large = inside.where(F.col("parts") > paths)
         if not large.isEmpty():
             large = large.join(bodies.hint("merge"), "id").select("id", "component", "leaf", "text")
