@@ -173,10 +173,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, depth: i
     cut = texts.where("parts > 1")
     if not cut.isEmpty():
         cut = stored(cut.join(found, "id", "left").select("id", "loose", F.coalesce("component", "id").alias("component")), "near")
-        # Only leaves with a member outside its loose group's largest component can still hold unconnected members.
+        # Only leaves with several members, one of them outside its loose group's largest component, can still hold unconnected ones.
         sizes = cut.groupBy("loose", "component").agg(F.count("*").alias("n")).groupBy("loose").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
         astray = cut.join(sizes, "loose").where("component <> main").select("id")
-        astray = stored(leaves.join(astray, "id").select("leaf").distinct(), "near")
+        astray = stored(leaves.join(astray, "id").join(meet, "leaf", "left_semi").select("leaf").distinct(), "near")
 
         def sized(rows: DataFrame) -> DataFrame:
             held = rows.groupBy("leaf").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / block).alias("parts"))
