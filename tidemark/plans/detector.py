@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.tokens import tokens
-from tidemark.operators import counts, preview, sketch, state
+from tidemark.operators import counts, preview, sketch, state, templates
 from tidemark.operators.windows import DETECTOR_WINDOWS, Windows, floor_to, micros, sliding_windows as assign_windows, tumbling_batches as batch_lines
 from tidemark.session import run_dir
 from tidemark.sources.commits import committed
@@ -161,3 +161,8 @@ def feed_preview(spark: SparkSession, tables_dir: str, interval_s: int = 60, row
     lines = read_lines(spark, tables_dir).withColumn("_start", floor_to(micros("ts"), step))
     ranked = preview.first_per_group(lines, "_start", [F.col("ts"), F.col("line")], rows)
     return ranked.select(F.timestamp_micros(F.col("_start") + F.lit(step)).alias("batch_end"), "rank", "ts", "line")
+
+
+def line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(ts, line, template): every line of the feed with its fixed words, and * where lines of its kind vary."""
+    return templates.line_templates(read_lines(spark, tables_dir))
