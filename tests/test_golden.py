@@ -78,6 +78,13 @@ def test_window_counts_running_totals_and_snapshots(spark):
     assert found == {("a", 10, 12), ("b", 25, 12), ("d", 15, 22)}
 
 
+def test_a_burst_can_last_for_hours(spark):
+    """More than 430 ticks in a row: their span in microseconds does not fit an int."""
+    lines = lines_df(spark, [(5 * i, "busy " * 6) for i in range(1000)])
+    got = [(r.token, secs(r.first_tick), secs(r.last_tick), r.peak) for r in counts.bursts(lines).collect()]
+    assert got == [("busy", 10, 5000, 12)]
+
+
 def test_six_occurrences_alert_and_five_do_not(spark):
     far = [(i * 1000, "x") for i in range(6)] + [(i * 1000 + 7, "y") for i in range(5)]
     found = {r.token: r.running for r in detect(lines_df(spark, far)).collect()}

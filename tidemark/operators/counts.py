@@ -110,7 +110,7 @@ def bursts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, threshold: int = 10)
     high = tick_counts_from_buckets(bucket_counts(lines, w), w).where(F.col("n") > F.lit(threshold))
     # Consecutive ticks rise in step with their row number, so the difference names the run.
     place = F.row_number().over(Window.partitionBy("token").orderBy("_tick"))
-    runs = high.withColumn("_run", F.col("_tick") - place * F.lit(w.slide_us))
+    runs = high.withColumn("_run", F.col("_tick") - place.cast("bigint") * F.lit(w.slide_us))
     return runs.groupBy("token", "_run").agg(F.min("_tick").alias("_from"), F.max("_tick").alias("_to"), F.max("n").alias("peak")).select(
         "token", F.timestamp_micros("_from").alias("first_tick"), F.timestamp_micros("_to").alias("last_tick"), "peak"
     )
