@@ -37,6 +37,16 @@ def test_any_cuts_give_each_line_once(tmp_path, monkeypatch):
         assert found == _plain(data), data
 
 
+def test_a_split_is_read_in_small_parts(tmp_path):
+    data = b"".join(b"%d %s\n" % (i, b"x" * (i % 100)) for i in range(150_000)) + b"y" * 3_000_000 + b"\nlast\n"
+    _append(tmp_path, "log", data)
+    reader = GrowingLogReader(str(tmp_path), 1 << 30)
+    (part,) = reader.partitions({}, reader.latestOffset())
+    batches = list(reader.read(part))
+    assert [(r["start"], r["line"]) for b in batches for r in b.to_pylist()] == _plain(data)
+    assert max(b.num_rows for b in batches) < 50_000
+
+
 def test_lines_appended_between_runs_come_once(spark, tmp_path):
     logs, root = tmp_path / "logs", str(tmp_path / "root")
     logs.mkdir()

@@ -18,8 +18,10 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 #: log: the file's name; start: position of the line's first byte in it; line: its text without the line end.
 SCHEMA = "log string, start bigint, line string"
 SPLIT_BYTES = 32 * 1024 * 1024
-#: How much is read at a time when the start of a line is sought before its split.
-BACK_BYTES = 1024 * 1024
+#: How much of a split is in memory at a time.
+READ_BYTES = 1024 * 1024
+#: How much is read at a time when the start of a line is sought before the part that holds its end.
+BACK_BYTES = 64 * 1024
 
 _LF, _CR = 10, 13
 
@@ -64,25 +66,30 @@ class GrowingLogReader(DataSourceStreamReader):
     def read(self, partition: Split) -> Iterator[pa.RecordBatch]:
         files, path = self._files()
         with files.open_input_file(f"{path.rstrip('/')}/{partition.log}") as file:
-            ask = max(partition.start - 1, 0)
-            file.seek(ask)
-            data = file.read(partition.end - ask)
-            before, data = (data[0], data[1:]) if partition.start else (0, data)
-            ends = _line_ends(data, before)
-            if not len(ends):
-                return
-            head, start = self._before(file, partition.start, before)
+            for start in range(partition.start, partition.end, READ_BYTES):
+                yield from self._lines(file, Split(partition.log, start, min(start + READ_BYTES, partition.end)))
+
+    def _lines(self, file, part: Split) -> Iterator[pa.RecordBatch]:
+        """The lines that end in a part of a log."""
+        ask = max(part.start - 1, 0)
+        file.seek(ask)
+        data = file.read(part.end - ask)
+        before, data = (data[0], data[1:]) if part.start else (0, data)
+        ends = _line_ends(data, before)
+        if not len(ends):
+            return
+        head, start = self._before(file, part.start, before)
         starts = np.concatenate([[0], ends[:-1] + 1])
         # An LF right after a CR still belongs to the line end before it.
-        if partition.start and before == _CR and data[0] == _LF:
-            starts[0], start = 1, partition.start + 1
+        if part.start and before == _CR and data[0] == _LF:
+            starts[0], start = 1, part.start + 1
         starts[1:] += (np.frombuffer(data, np.uint8)[starts[1:]] == _LF) & (np.frombuffer(data, np.uint8)[starts[1:] - 1] == _CR)
         lines = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         lines[0] = head + lines[0]
-        places = starts + partition.start
+        places = starts + part.start
         places[0] = start
         texts = pa.array((line.decode(errors="replace") for line in lines), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array([partition.log] * len(lines)), pa.array(places.astype(np.int64)), texts], ["log", "start", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array([part.log] * len(lines)), pa.array(places.astype(np.int64)), texts], ["log", "start", "line"])
 
     def _before(self, file, position: int, before: int) -> tuple[bytes, int]:
         """The part of the line at ``position`` that lies in front of it, and where the line starts."""
