@@ -3,10 +3,9 @@
 Plan shape, chosen for skewed feeds: tokens are first counted per
 (token, slide bucket) with a partial aggregate before the shuffle, so a hot
 token collapses to one row per bucket per task.  The bucket counts are then
-hash-partitioned by token once; spreading them over the windows, summing per
-(token, tick) and the running sum all reuse that partitioning.  A token's
-partition holds one row per tick at most, bounded by the time span rather
-than by the token's frequency.
+hash-partitioned by token once and sorted once; window counts and running
+totals both follow from that order.  A token's partition holds two rows per
+bucket at most, bounded by the time span rather than by the token's frequency.
 """
 
 from __future__ import annotations
@@ -49,30 +48,35 @@ def window_counts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, ts: str = "ts
 
 
 def bucket_counts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, ts: str = "ts", line: str = "line") -> DataFrame:
-    """(token, _bucket, c): occurrences per token per slide bucket, hash-partitioned by token."""
+    """(token, _bucket, c): occurrences per token per slide bucket."""
     occ = token_rows(lines, line, ts)
     return (
         occ.select("token", bucket_end_us(ts, w).alias("_bucket"))
         .groupBy("token", "_bucket")
         .agg(F.count(F.lit(1)).alias("c"))
-        .repartition("token")
     )
 
 
-def tick_counts_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOWS) -> DataFrame:
-    """(token, _tick, n): window counts from per-bucket counts; stays partitioned by token."""
-    spread = buckets.select(
-        "token",
-        F.explode(F.array(*[F.col("_bucket") + F.lit(k * w.slide_us) for k in range(w.per_row)])).alias("_tick"),
-        "c",
-    )
-    return spread.groupBy("token", "_tick").agg(F.sum("c").alias("n"))
-
-
 def running_totals_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOWS) -> DataFrame:
-    """(token, _tick, n, running) from per-bucket counts; stays partitioned by token."""
-    by_token = Window.partitionBy("token").orderBy("_tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return tick_counts_from_buckets(buckets, w).withColumn("running", F.sum("n").over(by_token))
+    """(token, _tick, n, running) from per-bucket counts, n > 0; hash-partitioned by token.
+
+    A bucket's count enters the window count at its own tick and leaves it one window length later.  Between such
+    steps the window count stays the same and the running total rises by it at every tick.
+    """
+    # Rows grow to many times their shuffled size here, so the partitions are kept apart instead of merged by that size.
+    buckets = buckets.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "token")
+    # Ticks are numbered by slides since the epoch.
+    first = F.floor(F.col("_bucket") / F.lit(w.slide_us))
+    steps = buckets.select("token", F.explode(F.array(F.struct(first.alias("_at"), F.col("c").alias("_by")),
+                                                      F.struct((first + F.lit(w.per_row)).alias("_at"), (-F.col("c")).alias("_by")))).alias("s"))
+    by_token = Window.partitionBy("token").orderBy("_at")
+    levels = steps.select("token", "s.*").select(
+        "token", "_at", F.lead("_at").over(by_token).alias("_next"),
+        F.sum("_by").over(by_token).alias("n"), F.sum(F.col("_by") * F.col("_at")).over(by_token).alias("_weighted"))
+    levels = levels.where((F.col("n") > 0) & (F.col("_next") > F.col("_at")))
+    ticks = levels.select("token", F.explode(F.sequence(F.col("_at"), F.col("_next") - 1)).alias("_t"), "n", "_weighted")
+    running = F.col("n") * (F.col("_t") + 1) - F.col("_weighted")
+    return ticks.select("token", (F.col("_t") * F.lit(w.slide_us)).alias("_tick"), "n", running.alias("running"))
 
 
 def running_totals(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, ts: str = "ts", line: str = "line") -> DataFrame:
@@ -107,7 +111,7 @@ def first_alerts(running: DataFrame, threshold: int = 10) -> DataFrame:
 
 def bursts(lines: DataFrame, w: Windows = DETECTOR_WINDOWS, threshold: int = 10) -> DataFrame:
     """(token, first_tick, last_tick, peak): each longest run of consecutive ticks with window counts above the threshold."""
-    high = tick_counts_from_buckets(bucket_counts(lines, w), w).where(F.col("n") > F.lit(threshold))
+    high = running_totals_from_buckets(bucket_counts(lines, w), w).where(F.col("n") > F.lit(threshold))
     # Consecutive ticks rise in step with their row number, so the difference names the run.
     place = F.row_number().over(Window.partitionBy("token").orderBy("_tick"))
     runs = high.withColumn("_run", F.col("_tick") - place.cast("bigint") * F.lit(w.slide_us))
