@@ -17,6 +17,14 @@ from tidemark.functions.tokens import tokens
 from tidemark.operators.windows import DETECTOR_WINDOWS, Windows, bucket_end_us, window_ends_us
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` into as many tasks as the session's shuffle setting says.
+
+    For steps whose rows grow to many times their shuffled size: Spark would merge partitions that are small when shuffled.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def token_rows(lines: DataFrame, line: str = "line", ts: str = "ts") -> DataFrame:
     """One row per token occurrence: (ts, token).  Null lines give none."""
     return lines.where(F.col(line).isNotNull()).select(ts, F.explode(tokens(line)).alias("token"))
@@ -63,8 +71,7 @@ def running_totals_from_buckets(buckets: DataFrame, w: Windows = DETECTOR_WINDOW
     A bucket's count enters the window count at its own tick and leaves it one window length later.  Between such
     steps the window count stays the same and the running total rises by it at every tick.
     """
-    # Rows grow to many times their shuffled size here, so the partitions are kept apart instead of merged by that size.
-    buckets = buckets.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "token")
+    buckets = spread(buckets, "token")
     # Ticks are numbered by slides since the epoch.
     first = F.floor(F.col("_bucket") / F.lit(w.slide_us))
     steps = buckets.select("token", F.explode(F.array(F.struct(first.alias("_at"), F.col("c").alias("_by")),

@@ -19,6 +19,7 @@ from tidemark.functions.messages import message_pieces, parse_piece
 from tidemark.functions.tokens import tokens
 from tidemark.operators import changes as ch
 from tidemark.operators import phases, preview
+from tidemark.operators.counts import spread
 from tidemark.operators.windows import floor_to, micros
 from tidemark.plans.detector import detect
 from tidemark.session import run_dir
@@ -224,11 +225,11 @@ def cell_value_lines(changes: DataFrame) -> DataFrame:
     cells = changes.where((F.col("op") == "update") & F.col("cells").isNotNull()).select(
         "seq", F.posexplode("cells").alias("pos", "cell")
     )
-    return (
-        cells.where(F.col("cell.value").isNotNull())
-        .select("seq", "pos", F.timestamp_millis(F.when(F.col("cell.ts_ms").between(FIRST_MS, LAST_MS), F.col("cell.ts_ms"))).alias("ts"), F.col("cell.value").alias("line"))
-        .distinct()
+    lines = cells.where(F.col("cell.value").isNotNull()).select(
+        "seq", "pos", F.timestamp_millis(F.when(F.col("cell.ts_ms").between(FIRST_MS, LAST_MS), F.col("cell.ts_ms"))).alias("ts"), F.col("cell.value").alias("line")
     )
+    # Copies and the tokens of a cell meet in the same task.
+    return spread(lines, "seq", "pos").distinct()
 
 
 def cell_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
