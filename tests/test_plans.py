@@ -1,9 +1,14 @@
 """Physical plans keep the properties the jobs rely on at scale: pruned scans, pushed filters, few shuffles."""
 
+import datetime as dt
 import os
 import re
 
+from tidemark.operators import counts
 from tidemark.plans import changes, detector, replica
+from tidemark.sources import schemas
+
+START = dt.datetime(2024, 1, 1)
 
 
 def plan_of(df) -> str:
@@ -45,3 +50,17 @@ def test_encoding_deletes_skips_the_cell_lists(spark, data_dir):
     schema = re.search(r"ReadSchema: (struct<[^ ]*>)", plan).group(1)
     assert "cells" not in schema and "logged_at" not in schema
     assert re.search(r"In\(op, \[delete_column,delete_family,delete_row\]\)", plan)
+
+
+def test_running_totals_keep_their_tasks_apart(spark):
+    """Small when shuffled, large afterwards: merged partitions would fill the memory of one task."""
+    lines = spark.createDataFrame([(START + dt.timedelta(seconds=i), f"t{i} u") for i in range(100)], schemas.LINES)
+    totals = counts.running_totals(lines)
+    assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "Aggregate" not in plan_of(totals).split("Exchange")[0]  # one sort, no hash tables
+
+
+def test_cell_values_are_dealt_out_once_by_cell(spark):
+    rows = [(i, "update", f"k{i}", None, None, [("f", "q", f"a b{i}", 1)], START) for i in range(100)]
+    df = spark.createDataFrame(rows, schemas.CHANGES)
+    assert changes.cell_value_lines(df).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
