@@ -24,3 +24,13 @@ def test_stream_matches_expected_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     sql, columns = CASES[name]
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql, columns)
+
+
+def test_state_is_not_counted_row_by_row(spark):
+    from tidemark.streaming.common import COUNT_ROWS, STATE_STORE, rocksdb_state
+
+    settings = lambda: (spark.conf.get(STATE_STORE), spark.conf.get(COUNT_ROWS, None))
+    before = settings()
+    with rocksdb_state(spark):
+        assert spark.conf.get(COUNT_ROWS) == "false"
+    assert settings() == before
