@@ -40,3 +40,8 @@ def test_a_busy_key_spreads_over_its_buckets(spark):
     shuffles = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(k" in line]
     # Only the sums of each bucket are dealt by the key alone.
     assert sum("_bucket" not in line for line in shuffles) == 1 and len(shuffles) > 1
+
+
+def test_received_text_is_parsed_once(spark, data_dir):
+    plan = replica.values_at_arrival(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan and "known_value" in plan

@@ -175,7 +175,10 @@ def values_at_arrival(spark: SparkSession, tables_dir: str, bucket_s: int = 300)
     """
     pieces = split_messages(read_lines(spark, tables_dir))
     updates = pieces.select("ts", parse_piece("message").alias("m")).where("m.op = 'update'").select("ts", "m.row_key", F.explode("m.cells").alias("c"))
-    received = updates.select("row_key", "c.family", "c.qualifier", "c.value", F.col("ts").alias("at"))
+    # Each lookup reads the received writes again; parsing the text takes far longer than reading them back.
+    path = run_dir(spark, "values_at_arrival")
+    updates.select("row_key", "c.family", "c.qualifier", "c.value", F.col("ts").alias("at")).write.parquet(path)
+    received = spark.read.parquet(path)
     changes = read_changes(spark, tables_dir).withColumnRenamed("logged_at", "at")
     known = cells_in_force(received, ch.writes(changes, "at"), ch.tombstones(changes, "at"), bucket_s)
     return known.select(F.col("at").alias("ts"), *rp.CELL_KEY, "value", "known_value", "known_seq")
