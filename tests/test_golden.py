@@ -85,6 +85,18 @@ def test_a_burst_can_last_for_hours(spark):
     assert got == [("busy", 10, 5000, 12)]
 
 
+def test_snapshots_take_little_space_when_written(spark, tmp_path):
+    """Equal ticks lie close together, so that a row of the table takes less than half a byte."""
+    lines = lines_df(spark, [(7 * i % 3600, f"token{i}") for i in range(400)] + [(20_000, "last")])
+    running_us = counts.running_totals_from_buckets(counts.bucket_counts(lines))
+    state.expand_to_ticks(running_us, state.last_tick_of(lines), DETECTOR_WINDOWS).write.parquet(str(tmp_path / "snapshots"))
+    size = sum(f.stat().st_size for f in (tmp_path / "snapshots").glob("*.parquet"))
+    rows = spark.read.parquet(str(tmp_path / "snapshots"))
+    # From a token's first tick, the end of its slide, to the last tick, at 20,010 s.
+    assert rows.count() == rows.distinct().count() == sum((20_010 - (7 * i % 3600 // 5 * 5 + 5)) // 5 + 1 for i in range(400)) + 2
+    assert size < rows.count() / 2
+
+
 def test_six_occurrences_alert_and_five_do_not(spark):
     far = [(i * 1000, "x") for i in range(6)] + [(i * 1000 + 7, "y") for i in range(5)]
     found = {r.token: r.running for r in detect(lines_df(spark, far)).collect()}
